@@ -30,8 +30,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _utc_instant(parts: Column) -> Column:
-    """Instant from an array of text fields [y, M, d, H?, m?, s?, fraction?]."""
+def utc_instant(parts: Column) -> Column:
+    """Instant from an array of text fields [y, M, d, H?, m?, s?, fraction?].
+
+    The array is referenced once per field, so give it a column of its own (as
+    ``conform.with_times`` does) when it is built from a larger expression.
+    """
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i))
 
@@ -54,14 +58,26 @@ def _utc_instant(parts: Column) -> Column:
     return F.when(second_text.cast("int") < 60, stamp)
 
 
+def fixed_fields(c: Column | str) -> Column:
+    """Fields of text of exactly ``yyyy-MM-dd HH:mm:ss``, else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(FIXED_TEXT), F.split(c, "[- :]"))
+
+
+def lenient_fields(c: Column | str) -> Column:
+    """Fields of a lenient date or date-time text, else NULL."""
+    c = _col(c)
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(c.rlike(LENIENT_TEXT), F.split(trimmed, "[- :T.]"))
+
+
 def parse_fixed(c: Column | str) -> Column:
     """Parse text of exactly ``yyyy-MM-dd HH:mm:ss`` as a UTC timestamp.
 
     Anything else gives NULL: the ISO ``T`` separator, fractions, one-digit
     fields, bare dates, surrounding spaces, junk, and impossible dates.
     """
-    c = _col(c)
-    return F.when(c.rlike(FIXED_TEXT), _utc_instant(F.split(c, "[- :]")))
+    return utc_instant(fixed_fields(c))
 
 
 def parse_lenient(c: Column | str) -> Column:
@@ -71,8 +87,7 @@ def parse_lenient(c: Column | str) -> Column:
     up to six digits (kept to the microsecond) and bare dates (midnight). Text
     naming no real calendar time, other text and NULL give NULL.
     """
-    c = _col(c)
-    return F.when(c.rlike(LENIENT_TEXT), _utc_instant(F.split(F.trim(c), "[- :T.]")))
+    return utc_instant(lenient_fields(c))
 
 
 def utc_date(ts: Column | str) -> Column:

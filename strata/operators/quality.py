@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.once import evaluate_once
 from strata.operators.conform import (
     standardize_exact,
     standardize_truncating,
@@ -106,24 +107,37 @@ def tag_novice(
     )
 
 
-def valid_rows(tagged: DataFrame, verdict: str = "is_valid_trip") -> DataFrame:
-    """Rows whose verdict is true; false and undecided (NULL) rows are left out."""
-    return tagged.where(F.col(verdict))
+def _settled(tagged: DataFrame, stored: bool) -> DataFrame:
+    # A stored verdict is a plain column whose filter should reach the scan; a
+    # computed one is evaluated once before filtering (see operators.once).
+    return tagged if stored else evaluate_once(tagged)
 
 
-def invalid_rows(tagged: DataFrame, verdict: str = "is_valid_trip") -> DataFrame:
+def valid_rows(tagged: DataFrame, verdict: str = "is_valid_trip", stored: bool = False) -> DataFrame:
+    """Rows whose verdict is true; false and undecided (NULL) rows are left out.
+
+    Pass ``stored=True`` for a table read back from storage.
+    """
+    return _settled(tagged, stored).where(F.col(verdict))
+
+
+def invalid_rows(tagged: DataFrame, verdict: str = "is_valid_trip", stored: bool = False) -> DataFrame:
     """Rows whose verdict is false; true and undecided (NULL) rows are left out."""
-    return tagged.where(~F.col(verdict))
+    return _settled(tagged, stored).where(~F.col(verdict))
 
 
 def quarantine_split(
-    tagged: DataFrame, verdict: str = "is_valid", reasons: str = "invalid_reasons"
+    tagged: DataFrame,
+    verdict: str = "is_valid",
+    reasons: str = "invalid_reasons",
+    stored: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split tagged rows into (clean, quarantine).
 
     Clean rows drop both audit columns; quarantined rows keep them. The verdict
     is never NULL, so every row lands in exactly one of the two.
     """
-    clean = tagged.where(F.col(verdict)).drop(reasons, verdict)
-    quarantine = tagged.where(~F.col(verdict))
+    rows = _settled(tagged, stored)
+    clean = rows.where(F.col(verdict)).drop(reasons, verdict)
+    quarantine = rows.where(~F.col(verdict))
     return clean, quarantine

@@ -112,20 +112,29 @@ def quality_by_date(tagged: DataFrame, date: str = "pickup_date", verdict: str =
 # --------------------------------------------------------------- novice variant
 
 
-def daily_summary(clean: DataFrame, ts: str = "pickup_ts") -> DataFrame:
-    """Per pickup date over clean exact-typed trips, unrounded.
+def daily_summary_sums(rows: DataFrame, ts: str = "pickup_ts", valid: str | None = None) -> DataFrame:
+    """Per UTC pickup date: count and exact sums of the rows that are clean.
 
-    trip_count, avg_trip_distance, avg_duration_min and total_revenue, as
-    doubles. Ordered by trip_date.
+    With ``valid`` the rows are tagged and only those whose ``valid`` column is
+    true count; the condition sits inside the aggregate, so no filter is pushed
+    into the tagging. The sums are what a running (streaming) summary keeps as
+    state; ``daily_summary_from_sums`` turns them into the report.
     """
-    sums = clean.groupBy(utc_date(F.col(ts)).alias("trip_date")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("trip_distance").alias("_distance"),
-        F.sum(_whole_seconds()).alias("_seconds"),
-        F.sum("total_amount").alias("_revenue"),
+    def clean(c: Column) -> Column:
+        return c if valid is None else F.when(F.col(valid), c)
+
+    return rows.groupBy(utc_date(F.col(ts)).alias("trip_date")).agg(
+        F.count(clean(F.lit(1))).alias("trip_count"),
+        F.sum(clean(F.col("trip_distance"))).alias("_distance"),
+        F.sum(clean(_whole_seconds())).alias("_seconds"),
+        F.sum(clean(F.col("total_amount"))).alias("_revenue"),
     )
+
+
+def daily_summary_from_sums(sums: DataFrame) -> DataFrame:
+    """The daily summary from per-date sums; dates without clean rows are dropped."""
     n = F.col("trip_count")
-    return sums.select(
+    return sums.where(n > 0).select(
         "trip_date",
         "trip_count",
         ratio(F.col("_distance"), n).alias("avg_trip_distance"),
@@ -134,6 +143,16 @@ def daily_summary(clean: DataFrame, ts: str = "pickup_ts") -> DataFrame:
     ).orderBy("trip_date")
 
 
+def daily_summary(clean: DataFrame, ts: str = "pickup_ts", valid: str | None = None) -> DataFrame:
+    """Per pickup date over clean exact-typed trips, unrounded.
+
+    trip_count, avg_trip_distance, avg_duration_min and total_revenue, as
+    doubles. Ordered by trip_date. Pass ``valid`` to count only the clean rows
+    of a tagged frame.
+    """
+    return daily_summary_from_sums(daily_summary_sums(clean, ts, valid))
+
+
 def vendor_payment_summary(clean: DataFrame) -> DataFrame:
     """Per vendor and payment type over clean exact-typed trips.
 
@@ -207,9 +226,9 @@ def reason_pairs(quarantine: DataFrame, reasons: str = "invalid_reasons") -> Dat
             ),
         )
     )
+    # Lists of fewer than two reasons give no pairs, so no filter is needed.
     return (
-        quarantine.where(n >= 2)
-        .select(F.inline(pairs))
+        quarantine.select(F.inline(pairs))
         .groupBy("reason_a", "reason_b")
         .agg(F.count(F.lit(1)).alias("pair_count"))
         .orderBy(F.col("pair_count").desc(), "reason_a", "reason_b")

@@ -20,7 +20,9 @@ non-blank SQL that resolves to a boolean over the known columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -117,6 +119,18 @@ def static_problems(rules: Sequence[Rule]) -> dict[int, str]:
     return found
 
 
+@contextmanager
+def _quiet_analysis_log() -> Iterator[None]:
+    """A failing probe is an expected outcome here, not an error to log."""
+    logger = logging.getLogger("SQLQueryContextLogger")
+    previous = logger.level
+    logger.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        logger.setLevel(previous)
+
+
 def condition_problem(spark: SparkSession, schema: T.StructType, condition: str | Column) -> str | None:
     """Resolve ``condition`` against ``schema`` without reading any data.
 
@@ -126,7 +140,8 @@ def condition_problem(spark: SparkSession, schema: T.StructType, condition: str
     probe = spark.createDataFrame([], schema)
     expr = F.expr(condition) if isinstance(condition, str) else condition
     try:
-        dtype = probe.select(expr.alias("_c")).schema["_c"].dataType
+        with _quiet_analysis_log():
+            dtype = probe.select(expr.alias("_c")).schema["_c"].dataType
     except ParseException:
         return UNPARSABLE_CONDITION
     except AnalysisException as e:
