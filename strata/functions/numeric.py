@@ -25,14 +25,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed around numbers.
+_SPACE = " \t\n\r\f\v"
+
+
 def truncated_int(c: Column | str) -> Column:
     """Integer part of decimal text, cut toward zero (``2.50`` -> 2, ``-7.80`` -> -7,
-    ``.70`` -> 0); NULL for other text, NULL, or a value outside the int range."""
+    ``.70`` -> 0); NULL for other text, NULL, or a value outside the int range.
+
+    Once the shape is checked, the integer part is the text before the point; an
+    empty or sign-only part (``.70``, ``-.5``) is 0.
+    """
     c = _col(c)
-    sign = F.regexp_extract(c, r"^\s*([+-]?)", 1)
-    whole = F.regexp_extract(c, r"^\s*[+-]?([0-9]*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(c.rlike(DECIMAL_TEXT), F.concat(sign, digits).try_cast("int"))
+    whole = F.substring_index(F.btrim(c, F.lit(_SPACE)), ".", 1)
+    value = F.coalesce(whole.try_cast("int"), F.when(F.length(whole) <= 1, F.lit(0)))
+    return F.when(c.rlike(DECIMAL_TEXT), value)
 
 
 def exact_int(c: Column | str) -> Column:

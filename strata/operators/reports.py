@@ -5,6 +5,12 @@ each task followed by a small final aggregate, so the shuffle carries at most
 one row per group per task whatever the skew of the groups. Sums of money and
 distance are exact decimals and durations are summed as whole seconds, so a
 result does not depend on how rows are spread over tasks.
+
+Reports take either rows already selected (a stored clean table) or tagged rows
+plus the name of the verdict column: then the selection happens inside the
+aggregate (``count(when(valid, 1))``) and groups left empty are dropped after
+it. No filter is placed over the tagging, so Catalyst neither copies the parsing
+into a pushed-down filter nor keeps columns the report does not read.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import ratio, rounded_ratio, utc_date
+from strata.operators.once import evaluate_once
 
 
 def _whole_seconds(duration_min: str = "trip_duration_min") -> Column:
@@ -20,54 +27,90 @@ def _whole_seconds(duration_min: str = "trip_duration_min") -> Column:
     return F.round(F.col(duration_min) * F.lit(60.0)).cast("long")
 
 
+def _only(condition: Column | None, value: Column) -> Column:
+    """``value`` on selected rows and NULL elsewhere (all rows when no condition)."""
+    return value if condition is None else F.when(condition, value)
+
+
+def small_ordered(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Order a report that has one row per day, code or reason.
+
+    Such a result is small by construction whatever the input size, so it is
+    gathered into one partition and sorted there; a distributed sort would first
+    run a sampling job to choose range boundaries for a few dozen rows.
+    """
+    return df.coalesce(1).orderBy(*order)
+
+
+def _is(valid: str | None) -> Column | None:
+    return None if valid is None else F.col(valid)
+
+
+def _is_not(verdict: str | None) -> Column | None:
+    return None if verdict is None else ~F.col(verdict)
+
+
 # ---------------------------------------------------------------- basic variant
 
 
-def daily_metrics_rounded(clean: DataFrame, date: str = "pickup_date") -> DataFrame:
+def daily_metrics_rounded(
+    clean: DataFrame, date: str = "pickup_date", valid: str | None = None
+) -> DataFrame:
     """Per pickup date over clean rows of integer-typed trips.
 
     trip_count, total_revenue (sum of total_amount, bigint), and the means of
     total_amount (2 places), trip_distance and trip_duration_min (3 places), each
     the exact mean rounded half up once. Ordered by date.
     """
+    v = _is(valid)
     sums = clean.groupBy(date).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum(F.col("total_amount").cast("long")).alias("total_revenue"),
-        F.sum(F.col("trip_distance").cast("long")).alias("_distance"),
-        F.sum(_whole_seconds()).alias("_seconds"),
+        F.count(_only(v, F.lit(1))).alias("trip_count"),
+        F.sum(_only(v, F.col("total_amount").cast("long"))).alias("total_revenue"),
+        F.sum(_only(v, F.col("trip_distance").cast("long"))).alias("_distance"),
+        F.sum(_only(v, _whole_seconds())).alias("_seconds"),
     )
     n = F.col("trip_count")
-    return sums.select(
+    return sums.where(n > 0).select(
         date,
         "trip_count",
         "total_revenue",
         rounded_ratio(F.col("total_revenue"), n, 2).alias("avg_total_amount"),
         rounded_ratio(F.col("_distance"), n, 3).alias("avg_trip_distance"),
         rounded_ratio(F.col("_seconds"), n * 60, 3).alias("avg_trip_duration"),
-    ).orderBy(date)
+    ).transform(lambda df: small_ordered(df, date))
+
 
+def reason_frequencies(
+    invalid: DataFrame, reason: str = "invalid_reason", false_verdict: str | None = None
+) -> DataFrame:
+    """Rows per first failure reason, most frequent first, then by reason.
 
-def reason_frequencies(invalid: DataFrame, reason: str = "invalid_reason") -> DataFrame:
-    """Rows per first failure reason, most frequent first, then by reason."""
+    With ``false_verdict`` only rows whose verdict is false are counted.
+    """
     return (
         invalid.groupBy(reason)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("count").desc(), F.col(reason).asc_nulls_first())
+        .agg(F.count(_only(_is_not(false_verdict), F.lit(1))).alias("count"))
+        .where(F.col("count") > 0)
+        .transform(lambda df: small_ordered(df, F.col("count").desc(), F.col(reason).asc_nulls_first()))
     )
 
 
-def rows_by_date(df: DataFrame, date: str = "pickup_date") -> DataFrame:
-    """Rows per date, a NULL date forming its own group; ordered NULL first."""
+def rows_by_date(df: DataFrame, date: str = "pickup_date", false_verdict: str | None = None) -> DataFrame:
+    """Rows per date, a NULL date forming its own group; ordered NULL first.
+
+    With ``false_verdict`` only rows whose verdict is false are counted.
+    """
     return (
         df.groupBy(date)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col(date).asc_nulls_first())
+        .agg(F.count(_only(_is_not(false_verdict), F.lit(1))).alias("count"))
+        .where(F.col("count") > 0)
+        .transform(lambda df: small_ordered(df, F.col(date).asc_nulls_first()))
     )
 
 
-def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
-    """The row count as a one-row frame."""
-    return df.agg(F.count(F.lit(1)).alias(name))
+def row_count(df: DataFrame, name: str = "row_count", valid: str | None = None) -> DataFrame:
+    """The row count (of rows whose ``valid`` is true, if given) as a one-row frame."""
+    return df.agg(F.count(_only(_is(valid), F.lit(1))).alias(name))
 
 
 INSPECTION_COLUMNS = (
@@ -81,13 +124,22 @@ INSPECTION_COLUMNS = (
 )
 
 
-def inspection_sample(invalid: DataFrame, n: int = 30, columns=INSPECTION_COLUMNS) -> DataFrame:
+def inspection_sample(
+    invalid: DataFrame, n: int = 30, columns=INSPECTION_COLUMNS, false_verdict: str | None = None
+) -> DataFrame:
     """Up to ``n`` rows projected for inspection, the same rows on every run.
 
     Ordering on every shown column makes the choice repeatable; Spark runs it as
     a per-task top-n followed by a merge of the candidates, never a full sort.
+    With ``false_verdict`` only rows whose verdict is false are shown: they sort
+    first, and the other rows that fill up the top ``n`` are dropped after it.
     """
-    return invalid.select(*columns).orderBy(*(F.col(c).asc_nulls_first() for c in columns)).limit(n)
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    if false_verdict is None:
+        return invalid.select(*columns).orderBy(*order).limit(n)
+    pick = F.coalesce(~F.col(false_verdict), F.lit(False)).alias("_pick")
+    top = invalid.select(pick, *columns).orderBy(F.col("_pick").desc(), *order).limit(n)
+    return top.where(F.col("_pick")).drop("_pick")
 
 
 def verdict_counts(tagged: DataFrame, verdict: str = "is_valid_trip") -> DataFrame:
@@ -104,9 +156,10 @@ def quality_by_date(tagged: DataFrame, date: str = "pickup_date", verdict: str =
         F.count(F.when(~v, 1)).alias("invalid_rows"),
         F.count(F.when(v.isNull(), 1)).alias("unknown_rows"),
     )
-    return out.withColumn(
-        "valid_share", ratio(F.col("valid_rows"), F.col("total_rows"))
-    ).orderBy(F.col(date).asc_nulls_first())
+    return small_ordered(
+        out.withColumn("valid_share", ratio(F.col("valid_rows"), F.col("total_rows"))),
+        F.col(date).asc_nulls_first(),
+    )
 
 
 # --------------------------------------------------------------- novice variant
@@ -140,7 +193,7 @@ def daily_summary_from_sums(sums: DataFrame) -> DataFrame:
         ratio(F.col("_distance"), n).alias("avg_trip_distance"),
         ratio(F.col("_seconds"), n * 60).alias("avg_duration_min"),
         F.col("_revenue").cast("double").alias("total_revenue"),
-    ).orderBy("trip_date")
+    ).transform(lambda df: small_ordered(df, "trip_date"))
 
 
 def daily_summary(clean: DataFrame, ts: str = "pickup_ts", valid: str | None = None) -> DataFrame:
@@ -153,31 +206,35 @@ def daily_summary(clean: DataFrame, ts: str = "pickup_ts", valid: str | None = N
     return daily_summary_from_sums(daily_summary_sums(clean, ts, valid))
 
 
-def vendor_payment_summary(clean: DataFrame) -> DataFrame:
+def vendor_payment_summary(clean: DataFrame, valid: str | None = None) -> DataFrame:
     """Per vendor and payment type over clean exact-typed trips.
 
     NULL keys form their own groups. Ordered by revenue descending, then by the
     keys ascending with NULL first.
     """
     keys = ["VendorID", "payment_type"]
+    v = _is(valid)
     sums = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").alias("_revenue"),
-        F.sum("trip_distance").alias("_distance"),
-        F.sum(_whole_seconds()).alias("_seconds"),
+        F.count(_only(v, F.lit(1))).alias("trip_count"),
+        F.sum(_only(v, F.col("total_amount"))).alias("_revenue"),
+        F.sum(_only(v, F.col("trip_distance"))).alias("_distance"),
+        F.sum(_only(v, _whole_seconds())).alias("_seconds"),
     )
     n = F.col("trip_count")
-    return sums.select(
+    return sums.where(n > 0).select(
         *keys,
         "trip_count",
         F.col("_revenue").cast("double").alias("total_revenue"),
         ratio(F.col("_revenue"), n).alias("avg_total_amount"),
         ratio(F.col("_distance"), n).alias("avg_trip_distance"),
         ratio(F.col("_seconds"), n * 60).alias("avg_duration_min"),
-    ).orderBy(
-        F.col("total_revenue").desc(),
-        F.col("VendorID").asc_nulls_first(),
-        F.col("payment_type").asc_nulls_first(),
+    ).transform(
+        lambda df: small_ordered(
+            df,
+            F.col("total_revenue").desc(),
+            F.col("VendorID").asc_nulls_first(),
+            F.col("payment_type").asc_nulls_first(),
+        )
     )
 
 
@@ -185,12 +242,17 @@ def reason_counts(quarantine: DataFrame, reasons: str = "invalid_reasons") -> Da
     """Quarantined rows per reason, a row counting once for each of its reasons.
 
     Reasons that never fire are absent. Ordered by count descending, then reason.
+    Clean rows have empty lists and add nothing, so tagged rows may be passed
+    without splitting them first.
     """
+    # Exploding lets Catalyst infer a non-empty-list filter and push it into the
+    # tagging; the lists are computed once first (see operators.once).
+    lists = evaluate_once(quarantine.select(reasons))
     return (
-        quarantine.select(F.explode(reasons).alias("invalid_reason"))
+        lists.select(F.explode(reasons).alias("invalid_reason"))
         .groupBy("invalid_reason")
         .agg(F.count(F.lit(1)).alias("invalid_count"))
-        .orderBy(F.col("invalid_count").desc(), F.col("invalid_reason"))
+        .transform(lambda df: small_ordered(df, F.col("invalid_count").desc(), F.col("invalid_reason")))
     )
 
 
@@ -198,13 +260,12 @@ def reason_counts_by_date(
     quarantine: DataFrame, ts: str = "pickup_ts", reasons: str = "invalid_reasons"
 ) -> DataFrame:
     """Quarantined rows per (trip_date, reason); unparsed pickups have a NULL date."""
+    lists = evaluate_once(quarantine.select(utc_date(F.col(ts)).alias("trip_date"), reasons))
     return (
-        quarantine.select(
-            utc_date(F.col(ts)).alias("trip_date"), F.explode(reasons).alias("invalid_reason")
-        )
+        lists.select("trip_date", F.explode(reasons).alias("invalid_reason"))
         .groupBy("trip_date", "invalid_reason")
         .agg(F.count(F.lit(1)).alias("invalid_count"))
-        .orderBy(F.col("trip_date").asc_nulls_first(), "invalid_reason")
+        .transform(lambda df: small_ordered(df, F.col("trip_date").asc_nulls_first(), "invalid_reason"))
     )
 
 
@@ -215,6 +276,7 @@ def reason_pairs(quarantine: DataFrame, reasons: str = "invalid_reasons") -> Dat
     are built inside each row (at most n*(n-1)/2 for n rules) and counted with
     a partial aggregate; no rows are paired with each other.
     """
+    rows = evaluate_once(quarantine.select(reasons))
     lst = F.col(reasons)
     n = F.size(lst)
     pairs = F.flatten(
@@ -228,10 +290,10 @@ def reason_pairs(quarantine: DataFrame, reasons: str = "invalid_reasons") -> Dat
     )
     # Lists of fewer than two reasons give no pairs, so no filter is needed.
     return (
-        quarantine.select(F.inline(pairs))
+        rows.select(F.inline(pairs))
         .groupBy("reason_a", "reason_b")
         .agg(F.count(F.lit(1)).alias("pair_count"))
-        .orderBy(F.col("pair_count").desc(), "reason_a", "reason_b")
+        .transform(lambda df: small_ordered(df, F.col("pair_count").desc(), "reason_a", "reason_b"))
     )
 
 

@@ -202,10 +202,16 @@ def first_failure(rules: Sequence[Rule]) -> Column:
 
 
 def all_failures(rules: Sequence[Rule]) -> Column:
-    """Reason codes of every failing rule, in rule order; never NULL."""
+    """Reason codes of every failing rule, in rule order; never NULL.
+
+    Built as a concatenation of one-element or empty arrays, which compiles to
+    plain generated code; dropping NULLs from an array of optional codes would
+    run a lambda per row instead, about twice as slow over the whole tagging.
+    """
+    empty = F.array().cast("array<string>")
     if not rules:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*(F.when(r.fails(), F.lit(r.code)) for r in rules)))
+        return empty
+    return F.concat(*(F.when(r.fails(), F.array(F.lit(r.code))).otherwise(empty) for r in rules))
 
 
 def apply_rules(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import utc_date
 from strata.operators.once import evaluate_once
 from strata.operators.quality import tag_basic, tag_novice
+from strata.operators.reports import small_ordered
 
 _RAW = "_raw"
 
@@ -55,7 +56,7 @@ def verdict_matrix(both: DataFrame) -> DataFrame:
             F.col("novice.is_valid").alias("novice_valid"),
         )
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .orderBy(F.col("basic_verdict").asc_nulls_first(), "novice_valid")
+        .transform(lambda df: small_ordered(df, F.col("basic_verdict").asc_nulls_first(), "novice_valid"))
     )
 
 
@@ -111,5 +112,5 @@ def daily_comparison(both: DataFrame) -> DataFrame:
             F.count(F.when(F.col("n_hit"), 1)).alias("novice_trip_count"),
             F.sum("n_rev").cast("double").alias("novice_revenue"),
         )
-        .orderBy("pickup_date")
+        .transform(lambda df: small_ordered(df, "pickup_date"))
     )

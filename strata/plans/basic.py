@@ -203,7 +203,7 @@ SELECT {q.BASIC_COLUMNS} FROM basic_tagged WHERE NOT is_valid_trip
 
 def daily_metrics_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded daily metrics over basic clean trips."""
-    return reports.daily_metrics_rounded(valid_rows(spark, tables_dir))
+    return reports.daily_metrics_rounded(tagged_trips(spark, tables_dir), DATE_KEY, valid="is_valid_trip")
 
 
 _SECONDS = "CAST(round(trip_duration_min * 60) AS BIGINT)"
@@ -220,7 +220,7 @@ GROUP BY pickup_date ORDER BY pickup_date
 
 def first_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic invalid trips per first failure reason, most frequent first."""
-    return reports.reason_frequencies(invalid_rows(spark, tables_dir))
+    return reports.reason_frequencies(tagged_trips(spark, tables_dir), false_verdict="is_valid_trip")
 
 
 FIRST_REASON_COUNTS_SQL = f"""
@@ -232,7 +232,7 @@ GROUP BY invalid_reason ORDER BY count DESC, invalid_reason
 
 def invalid_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic invalid trips per pickup date, unparsed pickups in one NULL group."""
-    return reports.rows_by_date(invalid_rows(spark, tables_dir), DATE_KEY)
+    return reports.rows_by_date(tagged_trips(spark, tables_dir), DATE_KEY, false_verdict="is_valid_trip")
 
 
 INVALID_ROWS_BY_DAY_SQL = f"""
@@ -244,7 +244,7 @@ GROUP BY pickup_date ORDER BY pickup_date NULLS FIRST
 
 def clean_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the basic clean table."""
-    return reports.row_count(valid_rows(spark, tables_dir))
+    return reports.row_count(tagged_trips(spark, tables_dir), valid="is_valid_trip")
 
 
 CLEAN_ROW_COUNT_SQL = f"""
@@ -255,7 +255,7 @@ SELECT count(*) AS row_count FROM basic_tagged WHERE is_valid_trip
 
 def invalid_sample(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     """Up to ``n`` basic invalid trips for inspection, the same rows on every run."""
-    return reports.inspection_sample(invalid_rows(spark, tables_dir), n)
+    return reports.inspection_sample(tagged_trips(spark, tables_dir), n, false_verdict="is_valid_trip")
 
 
 def basic_verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,14 +48,19 @@ def variant_daily_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row checking that gold trip counts add up to clean silver row counts."""
-    basic_clean = basic.valid_rows(spark, tables_dir)
-    novice_clean = novice.quarantine_tables(spark, tables_dir)[0]
+    basic_tagged = basic.tagged_trips(spark, tables_dir)
+    novice_tagged = novice.tagged_trips(spark, tables_dir)
+    b_valid, n_valid = "is_valid_trip", "is_valid"
     parts = [
-        basic_clean.agg(F.count(F.lit(1)).alias("basic_clean_rows")),
-        reports.daily_metrics_rounded(basic_clean).agg(F.sum("trip_count").alias("basic_daily_trips")),
-        novice_clean.agg(F.count(F.lit(1)).alias("novice_clean_rows")),
-        reports.daily_summary(novice_clean).agg(F.sum("trip_count").alias("novice_daily_trips")),
-        reports.vendor_payment_summary(novice_clean).agg(F.sum("trip_count").alias("novice_vendor_trips")),
+        reports.row_count(basic_tagged, "basic_clean_rows", valid=b_valid),
+        reports.daily_metrics_rounded(basic_tagged, basic.DATE_KEY, valid=b_valid).agg(
+            F.sum("trip_count").alias("basic_daily_trips")
+        ),
+        reports.row_count(novice_tagged, "novice_clean_rows", valid=n_valid),
+        reports.daily_summary(novice_tagged, valid=n_valid).agg(F.sum("trip_count").alias("novice_daily_trips")),
+        reports.vendor_payment_summary(novice_tagged, valid=n_valid).agg(
+            F.sum("trip_count").alias("novice_vendor_trips")
+        ),
     ]
     names = ["basic_clean_rows", "basic_daily_trips", "novice_clean_rows", "novice_daily_trips",
              "novice_vendor_trips"]

@@ -145,7 +145,7 @@ SELECT {q.NOVICE_COLUMNS} FROM novice_tagged WHERE is_valid
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded daily summary over novice clean trips."""
-    return reports.daily_summary(quarantine_tables(spark, tables_dir)[0])
+    return reports.daily_summary(tagged_trips(spark, tables_dir), valid="is_valid")
 
 
 _SECONDS = "CAST(round(trip_duration_min * 60) AS BIGINT)"
@@ -162,7 +162,7 @@ GROUP BY trip_date ORDER BY trip_date
 
 def vendor_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor and payment type over novice clean trips."""
-    return reports.vendor_payment_summary(quarantine_tables(spark, tables_dir)[0])
+    return reports.vendor_payment_summary(tagged_trips(spark, tables_dir), valid="is_valid")
 
 
 VENDOR_PAYMENT_SUMMARY_SQL = f"""
@@ -180,7 +180,7 @@ ORDER BY total_revenue DESC, "VendorID" NULLS FIRST, payment_type NULLS FIRST
 
 def reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined novice trips per failure reason."""
-    return reports.reason_counts(quarantine_tables(spark, tables_dir)[1])
+    return reports.reason_counts(tagged_trips(spark, tables_dir))
 
 
 REASON_COUNTS_SQL = f"""
@@ -193,7 +193,7 @@ GROUP BY invalid_reason ORDER BY invalid_count DESC, invalid_reason
 
 def reason_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined novice trips per pickup date and failure reason."""
-    return reports.reason_counts_by_date(quarantine_tables(spark, tables_dir)[1])
+    return reports.reason_counts_by_date(tagged_trips(spark, tables_dir))
 
 
 REASON_COUNTS_BY_DAY_SQL = f"""
@@ -207,7 +207,7 @@ GROUP BY trip_date, invalid_reason ORDER BY trip_date NULLS FIRST, invalid_reaso
 
 def reason_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of novice failure reasons firing on the same quarantined trip."""
-    return reports.reason_pairs(quarantine_tables(spark, tables_dir)[1])
+    return reports.reason_pairs(tagged_trips(spark, tables_dir))
 
 
 _PAIRS = ", ".join(
@@ -250,7 +250,7 @@ def split_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
             "reason_list_length"
         ),
     )
-    occurrences = reports.reason_counts(quality.quarantine_split(tagged)[1]).agg(
+    occurrences = reports.reason_counts(tagged).agg(
         F.coalesce(F.sum("invalid_count"), F.lit(0)).cast("long").alias("reason_occurrences")
     )
     both = split.unionByName(occurrences, allowMissingColumns=True).agg(

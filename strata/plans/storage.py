@@ -63,7 +63,7 @@ SELECT pickup_date, count(*) AS row_count FROM basic_tagged GROUP BY pickup_date
 def compact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and rows per date directory of the stored rounded daily metrics."""
     path = work_dir(spark, "compact")
-    daily = reports.daily_metrics_rounded(basic.valid_rows(spark, tables_dir))
+    daily = reports.daily_metrics_rounded(basic.tagged_trips(spark, tables_dir), DATE_KEY, valid="is_valid_trip")
     parquet.overwrite_one_file_per_key(daily, path, DATE_KEY)
     stored = parquet.read_layer(spark, path, basic.gold_schema())
     return parquet.partition_inventory(stored, DATE_KEY).orderBy(DATE_KEY)

@@ -18,9 +18,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than cores over all cores.
+
+    Typing and parsing are CPU-bound and run in the tasks that read the rows. A
+    small table stored as a couple of row groups would leave most cores idle, so
+    its rows are dealt round-robin to one partition per core first. A large
+    table has far more splits than cores and is returned as it is, unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def taxi_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered trip records: 19 text columns plus ``source_file``."""
-    return read_table(spark, tables_dir, "taxi_trips")
+    return spread(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def shared_root(spark: SparkSession) -> str:
