@@ -20,7 +20,7 @@ def standardize_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STANDARDIZE_TYPES_SQL = f"""
-SELECT {q._typed_columns("truncating")}, source_file FROM taxi_trips
+SELECT {q.typed_columns_sql("truncating")}, source_file FROM taxi_trips
 """
 
 
@@ -30,7 +30,7 @@ def standardize_types_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STANDARDIZE_TYPES_EXACT_SQL = f"""
-SELECT {q._typed_columns("exact")}, source_file FROM taxi_trips
+SELECT {q.typed_columns_sql("exact")}, source_file FROM taxi_trips
 """
 
 

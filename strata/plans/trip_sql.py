@@ -77,7 +77,7 @@ def _quoted(c: str) -> str:
     return f'"{c}"'
 
 
-def _typed_columns(kind: str) -> str:
+def typed_columns_sql(kind: str) -> str:
     out = []
     for c in TRIP_COLUMNS:
         q = _quoted(c)
@@ -115,7 +115,7 @@ _TRIP_LIST = ", ".join(_quoted(c) for c in TRIP_COLUMNS)
 # name standing in as the row's lineage.
 BASIC_TAGGED_CTE = f"""
 basic_typed AS (
-  SELECT {_typed_columns("truncating")},
+  SELECT {typed_columns_sql("truncating")},
        source_file AS _source_file,
        {fixed_ts_sql('"tpep_pickup_datetime"')} AS pickup_ts,
        {fixed_ts_sql('"tpep_dropoff_datetime"')} AS dropoff_ts
@@ -140,7 +140,7 @@ basic_tagged AS (
 # Novice tagged table over taxi_trips: exact typing, lenient times, all reasons.
 NOVICE_TAGGED_CTE = f"""
 novice_typed AS (
-  SELECT {_typed_columns("exact")},
+  SELECT {typed_columns_sql("exact")},
        source_file,
        {lenient_ts_sql('"tpep_pickup_datetime"')} AS pickup_ts,
        {lenient_ts_sql('"tpep_dropoff_datetime"')} AS dropoff_ts

@@ -92,3 +92,28 @@ def test_split_covers_the_input_and_results_ignore_partitioning(spark, odd_table
     basic = quality.tag_basic(raw)
     counts = {r[0]: r[1] for r in reports.verdict_counts(basic).collect()}
     assert sum(counts.values()) == raw.count()
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_tables):
+    from strata.plans import basic, novice
+
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    results = []
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append((
+                counter_of(basic.tagged_trips(spark, odd_tables)),
+                counter_of(novice.tagged_trips(spark, odd_tables)),
+            ))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert results[0] == results[1]
+
+
+def counter_of(df):
+    from collections import Counter
+
+    from oracle import rows_of
+
+    return Counter(rows_of(df))
