@@ -67,7 +67,7 @@ def fixed_fields(c: Column | str) -> Column:
 def lenient_fields(c: Column | str) -> Column:
     """Fields of a lenient date or date-time text, else NULL."""
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.btrim(c, F.lit(" \t\n\r\f\v"))
     return F.when(c.rlike(LENIENT_TEXT), F.split(trimmed, "[- :T.]"))
 
 
