@@ -15,7 +15,7 @@ into a pushed-down filter nor keeps columns the report does not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import ratio, rounded_ratio, utc_date
@@ -310,3 +310,28 @@ def quality_by_source(
     return out.withColumn(
         "quarantined_share", ratio(F.col("quarantined_rows"), F.col("total_rows"))
     ).orderBy(source)
+
+
+def record_copies(rows: DataFrame, record_columns, source: str = "source_file") -> DataFrame:
+    """Per delivered file: rows, extra copies of a record within the file, and
+    rows whose record was also delivered in another file.
+
+    A record is identified by a SHA-256 fingerprint of its columns (NULL kept
+    apart from any text), so shuffles carry 32 bytes per row instead of the
+    record. Copies are counted per (record, file) first, with a partial
+    aggregate in each task, so a record repeated a million times in one file is
+    one row after the first step; the window that follows sees at most one row
+    per file holding the record.
+    """
+    fingerprint = F.sha2(F.to_json(F.array(*[F.col(f"`{c}`") for c in record_columns])), 256)
+    per_file = rows.groupBy(fingerprint.alias("_record"), F.col(source)).agg(F.count(F.lit(1)).alias("_n"))
+    with_files = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_record")))
+    return (
+        with_files.groupBy(source)
+        .agg(
+            F.sum("_n").alias("total_rows"),
+            F.sum(F.col("_n") - 1).alias("repeated_in_file"),
+            F.sum(F.when(F.col("_files") > 1, F.col("_n")).otherwise(F.lit(0))).alias("delivered_elsewhere"),
+        )
+        .orderBy(source)
+    )

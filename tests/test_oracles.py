@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_matches
 
-from strata.plans import basic, comparisons, conform, novice, rulesets, storage
+from strata.plans import basic, comparisons, conform, deliveries, novice, rulesets, storage
 
 CASES = [
     (conform, "standardize_types"),
@@ -46,6 +46,7 @@ CASES = [
     (storage, "parquet_scan"),
     (storage, "partitioned_write"),
     (storage, "compact_write"),
+    (deliveries, "duplicate_deliveries"),
 ]
 
 
