@@ -1,9 +1,10 @@
 """Timestamp parsing, event dates and durations.
 
-Meter times are wall-clock text with no zone and are read as UTC. The parsers
-build the instant with ``try_make_timestamp(..., 'UTC')`` from fields taken out
-of the text, so results do not depend on the session time zone, and invalid
-calendar values (``2016-02-30``, month ``00``, hour ``24``) give NULL without
+Meter times are wall-clock text with no zone and are read as UTC. A regular
+expression first checks the exact shape a parser accepts; the text is then cast
+to a timestamp with an explicit ``Z`` (UTC) suffix, so the result does not depend
+on the session time zone, and values naming no real calendar time
+(``2016-02-30``, month ``00``, hour ``24``, second ``60``) give NULL without
 raising. Dates and durations are computed from epoch seconds for the same reason.
 """
 
@@ -25,50 +26,21 @@ LENIENT_TEXT = (
 
 SECONDS_PER_DAY = 86400
 
+# White space trimmed around a lenient time.
+_SPACE = " \t\n\r\f\v"
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+# Longest bare date ("2016-03-26"); anything longer that passes the shape
+# check carries a time of day.
+_BARE_DATE_LENGTH = 10
 
-def utc_instant(parts: Column) -> Column:
-    """Instant from an array of text fields [y, M, d, H?, m?, s?, fraction?].
 
-    The array is referenced once per field, so give it a column of its own (as
-    ``conform.with_times`` does) when it is built from a larger expression.
-    """
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i))
-
-    hour = F.coalesce(part(4), F.lit("0")).cast("int")
-    minute = F.coalesce(part(5), F.lit("0")).cast("int")
-    second_text = F.coalesce(part(6), F.lit("0"))
-    fraction = F.coalesce(part(7), F.lit("0"))
-    seconds = F.concat(second_text, F.lit("."), fraction).cast("decimal(16,6)")
-    stamp = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        hour,
-        minute,
-        seconds,
-        F.lit("UTC"),
-    )
-    # make_timestamp rolls second 60 over into the next minute; a clock never
-    # shows it, so it is rejected here.
-    return F.when(second_text.cast("int") < 60, stamp)
-
-
-def fixed_fields(c: Column | str) -> Column:
-    """Fields of text of exactly ``yyyy-MM-dd HH:mm:ss``, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(FIXED_TEXT), F.split(c, "[- :]"))
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_fields(c: Column | str) -> Column:
-    """Fields of a lenient date or date-time text, else NULL."""
-    c = _col(c)
-    trimmed = F.btrim(c, F.lit(" \t\n\r\f\v"))
-    return F.when(c.rlike(LENIENT_TEXT), F.split(trimmed, "[- :T.]"))
+def _utc(text: Column) -> Column:
+    """Instant of a date-time text read as UTC; NULL when it names no real time."""
+    return F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
 
 
 def parse_fixed(c: Column | str) -> Column:
@@ -77,7 +49,8 @@ def parse_fixed(c: Column | str) -> Column:
     Anything else gives NULL: the ISO ``T`` separator, fractions, one-digit
     fields, bare dates, surrounding spaces, junk, and impossible dates.
     """
-    return utc_instant(fixed_fields(c))
+    c = _col(c)
+    return F.when(c.rlike(FIXED_TEXT), _utc(c))
 
 
 def parse_lenient(c: Column | str) -> Column:
@@ -87,7 +60,10 @@ def parse_lenient(c: Column | str) -> Column:
     up to six digits (kept to the microsecond) and bare dates (midnight). Text
     naming no real calendar time, other text and NULL give NULL.
     """
-    return utc_instant(lenient_fields(c))
+    c = _col(c)
+    trimmed = F.btrim(c, F.lit(_SPACE))
+    text = F.when(F.length(trimmed) <= _BARE_DATE_LENGTH, F.concat(trimmed, F.lit("T00:00:00"))).otherwise(trimmed)
+    return F.when(c.rlike(LENIENT_TEXT), _utc(text))
 
 
 def utc_date(ts: Column | str) -> Column:

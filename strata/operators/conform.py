@@ -10,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from strata.functions import (
     duration_minutes,
     exact_cents,
     exact_double,
     exact_int,
+    parse_fixed,
+    parse_lenient,
     truncated_int,
     utc_date,
 )
-from strata.functions.timestamps import fixed_fields, lenient_fields, utc_instant
 from strata.schema import (
     CODE_COLUMNS,
     COORDINATE_COLUMNS,
@@ -68,28 +68,21 @@ def standardize_exact(df: DataFrame) -> DataFrame:
     return convert_columns(df, conversions)
 
 
-def with_times(df: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
-    """Add ``pickup_ts`` and ``dropoff_ts`` parsed from the raw meter times.
-
-    The text's fields are split out in one projection and assembled into an
-    instant in the next, so each text is matched and split once per row.
-    """
-    staged = df.withColumns({"_pickup_fields": fields(df[PICKUP_TEXT]),
-                             "_dropoff_fields": fields(df[DROPOFF_TEXT])})
-    return staged.withColumns(
-        {"pickup_ts": utc_instant(F.col("_pickup_fields")),
-         "dropoff_ts": utc_instant(F.col("_dropoff_fields"))}
-    ).drop("_pickup_fields", "_dropoff_fields")
+def with_times(df: DataFrame, parser: Callable[[Column], Column]) -> DataFrame:
+    """Add ``pickup_ts`` and ``dropoff_ts`` parsed from the raw meter times."""
+    return df.withColumns(
+        {"pickup_ts": parser(df[PICKUP_TEXT]), "dropoff_ts": parser(df[DROPOFF_TEXT])}
+    )
 
 
 def with_fixed_times(df: DataFrame) -> DataFrame:
     """Meter times parsed with the one pattern ``yyyy-MM-dd HH:mm:ss``."""
-    return with_times(df, fixed_fields)
+    return with_times(df, parse_fixed)
 
 
 def with_lenient_times(df: DataFrame) -> DataFrame:
     """Meter times parsed leniently (ISO separator, fractions, bare dates)."""
-    return with_times(df, lenient_fields)
+    return with_times(df, parse_lenient)
 
 
 def with_event_date(df: DataFrame, name: str = "pickup_date", ts: str = "pickup_ts") -> DataFrame:

@@ -33,7 +33,7 @@ def test_no_python_and_each_parse_once(spark, small_tables, report):
     optimized = _optimized(df)
     # Each report parses each meter time at most once per variant; a filter that
     # Catalyst had pushed into the tagging would repeat the parse many times.
-    assert optimized.count("split(") <= 4
+    assert optimized.count("[0-9]{4}-") <= 4
     assert len(optimized) < 40_000
 
 

@@ -30,7 +30,7 @@ def test_permissive_keeps_raw_text_of_ragged_rows(spark, tmp_path):
 
 def test_strict_fails_whichever_columns_are_read(spark, tmp_path):
     p = _write(tmp_path / "d" / "x.csv", "a,b,c\n1,2,3\n4,5\n")
-    with pytest.raises(Exception, match="(?i)malformed"):
+    with pytest.raises(csv.MalformedCsvError, match="MALFORMED"):
         csv.read_strict(spark, p, ABC)
     lazy = csv.read_strict(spark, p, ABC, validate=False)
     for query in (lambda: lazy.select("a").collect(), lazy.count):
@@ -43,7 +43,7 @@ def test_strict_keeps_text_and_rejects_reordered_headers(spark, tmp_path):
     assert [tuple(r) for r in csv.read_strict(spark, good, ABC).collect()] == [("1", "x", "003")]
     _write(tmp_path / "m" / "one.csv", "a,b,c\n1,2,3\n")
     _write(tmp_path / "m" / "two.csv", "b,a,c\n1,2,3\n")
-    with pytest.raises(Exception):
+    with pytest.raises(csv.MalformedCsvError):
         csv.read_strict(spark, files.csv_glob(str(tmp_path / "m")), ABC)
 
 
