@@ -1,3 +1,5 @@
+"""Column functions on edge-case text; the values are made up for the tests."""
+
 import datetime as dt
 
 import pytest

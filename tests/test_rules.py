@@ -1,3 +1,5 @@
+"""Rule engine semantics; the rows and rules are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""File behaviour of the readers and writers, on small files the tests write."""
+"""File behaviour of the readers and writers, on small files the tests write.
+
+The files, including their deliberately malformed records, are made up for the tests.
+"""
 
 import datetime as dt
 
