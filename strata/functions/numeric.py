@@ -25,20 +25,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# White space trimmed around numbers.
-_SPACE = " \t\n\r\f\v"
+# White space and signs: what remains of an integer part once its digits are gone.
+_SPACE_AND_SIGN = " \t\n\r\f\v+-"
 
 
 def truncated_int(c: Column | str) -> Column:
     """Integer part of decimal text, cut toward zero (``2.50`` -> 2, ``-7.80`` -> -7,
     ``.70`` -> 0); NULL for other text, NULL, or a value outside the int range.
 
-    Once the shape is checked, the integer part is the text before the point; an
-    empty or sign-only part (``.70``, ``-.5``) is 0.
+    Once the shape is checked, the integer part is the text before the point
+    (the cast ignores surrounding white space). When it does not cast, it either
+    has no digits (``.70``, ``-.5``: the value is 0) or is out of range (NULL).
     """
     c = _col(c)
-    whole = F.substring_index(F.btrim(c, F.lit(_SPACE)), ".", 1)
-    value = F.coalesce(whole.try_cast("int"), F.when(F.length(whole) <= 1, F.lit(0)))
+    whole = F.substring_index(c, ".", 1)
+    no_digits = F.translate(whole, _SPACE_AND_SIGN, "") == ""
+    value = F.coalesce(whole.try_cast("int"), F.when(no_digits, F.lit(0)))
     return F.when(c.rlike(DECIMAL_TEXT), value)
 
 
