@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional point and digits; digits may be
 # missing on one side of the point (".70", "17."). White space around is allowed.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# Patterns end with \z: in Java "$" would also accept a trailing line separator.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 # Optional sign and digits only.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 # Like DECIMAL_TEXT, with at most two digits after the point.
-CENTS_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\s*$"
+CENTS_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\s*\z"
 
 
 def _col(c: Column | str) -> Column:

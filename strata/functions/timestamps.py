@@ -14,14 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly yyyy-MM-dd HH:mm:ss, two digits per field after the year.
-FIXED_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+FIXED_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A four-digit year, one- or two-digit month and day, optionally a space or 'T'
 # and one- or two-digit hour, minute and second, optionally a fraction of up to
 # six digits. White space around the value is allowed.
 LENIENT_TEXT = (
     r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    r"([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?)?\s*$"
+    r"([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?)?\s*\z"
 )
 
 SECONDS_PER_DAY = 86400

@@ -21,6 +21,7 @@ TRUNCATED = [
     ("2.50", 2), (".70", 0), ("-0.50", 0), ("-7.80", -7), ("17", 17), ("17.", 17), (" 9.50 ", 9),
     ("+5", 5), ("-.5", 0), ("0", 0), ("8894306.69", 8894306), ("99999999999.5", None), ("1e2", None),
     (".", None), ("", None), ("abc", None), ("trip_distance", None), ("1.2.3", None), (None, None),
+    ("37096980\u2028", None), ("12\x85", None),
 ]
 CENTS = [
     ("12.35", "12.35"), ("12.3", "12.30"), ("17", "17.00"), (".70", "0.70"), (" 9.50 ", "9.50"),
@@ -52,7 +53,7 @@ FIXED = [
     ("2016-02-30 09:05:00", None), ("0000-00-00 00:00:00", None), ("2016-03-01 24:00:00", None),
     ("2016-03-01 23:59:60", None), ("2016-03-03T14:00:00", None), ("2016-03-15 14:17:30.000", None),
     ("2016-3-5 8:04:7", None), ("2016-03-26", None), (" 2016-03-01 08:00:00", None), ("N/A", None),
-    ("31/03/2016 10:15", None), (None, None),
+    ("31/03/2016 10:15", None), ("2016-03-01 08:00:00\n", None), (None, None),
 ]
 LENIENT = [
     ("2016-03-01 08:00:00", dt.datetime(2016, 3, 1, 8, 0, 0)),
