@@ -87,7 +87,9 @@ def silver_clean(
     parquet.overwrite_partitioned(tagged, investigation_path, DATE_KEY)
     schema = investigation_schema(spark)
     stored = parquet.read_layer(spark, investigation_path, schema)
-    parquet.overwrite_partitioned(quality.valid_rows(stored, stored=True), clean_path, DATE_KEY)
+    # The stored table is already laid out by date, so the clean rows are
+    # written without a second shuffle.
+    parquet.overwrite_partitioned(quality.valid_rows(stored, stored=True), clean_path, DATE_KEY, cluster=False)
     return stored
 
 

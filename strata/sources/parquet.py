@@ -17,7 +17,12 @@ def overwrite(df: DataFrame, path: str) -> None:
 
 
 def overwrite_partitioned(
-    df: DataFrame, path: str, key: str, *, max_records_per_file: int | None = None
+    df: DataFrame,
+    path: str,
+    key: str,
+    *,
+    max_records_per_file: int | None = None,
+    cluster: bool = True,
 ) -> None:
     """Replace the table at ``path`` with one directory per value of ``key``.
 
@@ -25,9 +30,12 @@ def overwrite_partitioned(
     directory is replaced, not only those written. Rows are clustered by the
     key with a rebalance, which adaptive execution splits when one value holds
     a large share of the rows, so a busy day is written by several tasks
-    instead of one.
+    instead of one. Pass ``cluster=False`` when the input is read from a table
+    stored by the same key: each of its files holds one key, so the write needs
+    only a sort within each task, not another shuffle.
     """
-    writer = df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    source = df.hint("rebalance", key) if cluster else df
+    writer = source.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.partitionBy(key).parquet(path)
