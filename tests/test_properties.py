@@ -117,3 +117,25 @@ def counter_of(df):
     from oracle import rows_of
 
     return Counter(rows_of(df))
+
+
+def _cents(text):
+    s = text.strip(" \t\n\r\f\v")
+    body = s[1:] if s[:1] in "+-" else s
+    whole, point, frac = body.partition(".")
+    if not body or (not whole and not frac) or len(frac) > 2 or body.count(".") > 1:
+        return None
+    if not (whole + frac).isdigit() or not all("0" <= ch <= "9" for ch in whole + frac):
+        return None
+    value = decimal.Decimal(f"{s[0] if s[:1] in '+-' else ''}{whole or '0'}.{frac or '0'}")
+    return value if abs(value) < decimal.Decimal(10) ** 16 else None
+
+
+@PROFILE
+@given(st.lists(number_text, min_size=1, max_size=40))
+def test_exact_cents_match_python(spark, values):
+    from strata.functions import exact_cents
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(exact_cents(F.col("v"))).collect()]
+    assert got == [_cents(v) for v in values]
