@@ -110,6 +110,6 @@ def letter_tables() -> tuple[np.ndarray, np.ndarray]:
                 lower[point] = ord(low)
         elif kind == "N":
             classes[point] = 2
-        elif letter.isspace():
+        elif letter.isspace() and not 0x1C <= point <= 0x1F:
             classes[point] = 3
     return classes, lower
