@@ -1,7 +1,72 @@
-"""Clean a text corpus for training, stage by stage."""
+"""Cleaning a text corpus for training and encoding it, stage by stage.
 
-STAGES = []
+Every stage is a function of ``(spark, docs, tables_dir)``. Its result is written to
+the session's shared checkpoint folder and read again as the documents of the next
+stage, so a failed run can be followed stage by stage and no plan grows without end.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.llm.byte_pair import encode_documents, tokenizer_path
+from strata.llm.contamination import find_items
+from strata.llm.languages import identify_languages, learn_languages
+from strata.llm.near_duplicates import find_near_duplicates
+from strata.llm.similar_lines import drop_similar_lines
+from strata.llm.similar_sets import small
+from strata.llm.tables import documents, stored
+from strata.plans.tables import read_table
+
+# Share of a document's letters that its main language holds at least.
+MAIN_LANGUAGE = 0.5
+
+
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep documents that are mostly written in one language that the labelled documents know."""
+    found = identify_languages(docs, learn_languages(docs))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE)).select(docs.columns)
+
+
+def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Take repeated lines out of the texts, and documents that are left without any of their lines out of the corpus."""
+    cleaned = drop_similar_lines(docs).where("n_dropped < n_lines or n_lines = 0")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns)
+
+
+def unique_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    repeated = find_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(small(stored(repeated, "repeated-documents")), "doc_id", "left_anti").select(docs.columns)
+
+
+def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep documents that contain no benchmark item."""
+    found = find_items(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("found")).distinct()
+    found = small(stored(found, "contaminated-documents"))
+    return docs.join(found, docs.doc_id.eqNullSafe(found.found), "left_anti")
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The token ids of each document."""
+    return encode_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+
+
+STAGES = [
+    ("language identification", known_language),
+    ("line deduplication", unique_lines),
+    ("near-duplicate removal", unique_documents),
+    ("benchmark decontamination", uncontaminated),
+    ("byte-pair encoding", token_ids),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of the documents that pass all stages."""
+    docs = documents(spark, tables_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return docs
