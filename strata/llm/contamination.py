@@ -26,10 +26,11 @@ WALKS = 4
 LONG_STEPS, SHORT_STEPS = 64, 24
 SAMPLED_STEPS = 10
 # Windows of an item that are looked for at least, if it has so many words.
-WINDOWS = 6
+WINDOWS = 16
 # Shorter items, in letters and digits, cannot be told from ordinary text.
 LEAST_CHARS = 20
-ANCHOR_BUCKETS = 4096
+ANCHOR_BUCKETS = 1 << 16
+ANCHOR_CHARS = 6
 # Characters of benchmark items that are sent to the executors at a time.
 SLICE_CHARS = 4_000_000
 
@@ -75,11 +76,11 @@ def _word_starts(plain: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts[offsets] = True
     starts[1:-1] |= plain[:-1] == 32
     starts = np.flatnonzero(starts[:-1])
-    padded = np.concatenate((plain, np.zeros(4, np.uint32)))
+    padded = np.concatenate((plain, np.zeros(ANCHOR_CHARS, np.uint32)))
     bucket = np.zeros(len(starts), np.uint32)
-    for i in range(4):
+    for i in range(ANCHOR_CHARS):
         bucket = (bucket ^ padded[starts + i]) * np.uint32(0x9E3779B1)
-    return starts, bucket >> np.uint32(20)
+    return starts, bucket >> np.uint32(16)
 
 
 def _window_keys(plain: np.ndarray, starts: np.ndarray, steps: list[int]):

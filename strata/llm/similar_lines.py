@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.similar_sets import hashed_sets, link_clusters, small, sorted_groups
 from strata.llm.tables import documents, stored
-from strata.llm.text_arrays import RangeHash, byte_blocks, code_points, mix
+from strata.llm.text_arrays import byte_blocks, code_points, mix
 
 SHINGLE = 6
 # Two lines with a similarity of 0.8 share a band with probability 1 - (1 - 0.8**4)**12 = 0.998.
@@ -20,42 +20,60 @@ BUCKET_KEYS = 2_000_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 31, BANDS, np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _random.integers(0, 1 << 32, BANDS, np.uint32)
+_PLACES = _random.integers(0, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
+# Of 48 sketch bits, two lines with a similarity of 0.8 share 43 on average, with a deviation of 2; unlike lines share 25.
+LIKELY_BITS = 34
+_ENTRY = np.dtype([("key", "<u4"), ("node", "<i8"), ("sketch", "<u8")])
 
 
 def line_shingles(lines: pa.Array):
-    """For each block of lines, its character-shingle hashes and each line's first one.
+    """For each block of lines, its character-shingle hashes and the place of each line's first one.
 
     A line shorter than a shingle is one shingle; an empty line has none."""
     for _, data, offsets in byte_blocks(lines):
         points, offsets = code_points(data, offsets)
-        ends = np.repeat(offsets[1:], np.diff(offsets))
-        position = np.arange(len(points))
-        keep = position + SHINGLE <= ends
-        keep[offsets[:-1][np.diff(offsets) > 0]] = True
-        position = position[keep]
-        hashes = RangeHash(points)(position, np.minimum(position + SHINGLE, ends[keep]))
-        yield hashes, np.searchsorted(position, offsets)
-
-
-def band_keys(lines: pa.Array) -> np.ndarray:
-    """One row of LSH keys for each line; no line is empty.
+        padded = np.concatenate((points, np.zeros(SHINGLE, np.uint32))).astype(np.uint64)
+        hashes = padded[: len(points)] * _PLACES[0]
+        for i in range(1, SHINGLE):
+            hashes += padded[i : len(points) + i] * _PLACES[i]
+        sizes = np.diff(offsets)
+        short = np.flatnonzero((sizes < SHINGLE) & (sizes > 0))
+        for i in range(1, SHINGLE):  # what follows a short line is no part of it
+            beyond = offsets[short[sizes[short] <= i]]
+            hashes[beyond] -= padded[beyond + i] * _PLACES[i]
+        complete = np.ones(len(points), bool)
+        for i in range(1, SHINGLE):
+            complete[offsets[1:][sizes > i] - i] = False
+        count = np.where(sizes > 0, np.maximum(sizes - SHINGLE + 1, 1), 0)
+        hashes = hashes[complete]
+        hashes ^= hashes >> np.uint64(29)
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+        yield hashes, np.concatenate(([0], np.cumsum(count)))
+
+
+def sign_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each line one row of LSH keys and a sketch of as many bits as there are MinHash values; no line is empty.
 
     Shingles fall into as many classes as a band has values, and each value is the
     minimum over its own class, which takes a fraction of the work of a minimum over
     all. Where a line has none of a class, the next class stands in."""
-    out = []
+    all_keys, sketches = [np.empty((0, BANDS), np.uint64)], [np.empty(0, np.uint64)]
     for hashes, firsts in line_shingles(lines):
-        kind, values = hashes % np.uint64(BAND_ROWS), (hashes >> np.uint64(32)).astype(np.uint32)
+        kind, values = hashes.astype(np.uint8) % np.uint8(BAND_ROWS), (hashes >> np.uint64(32)).astype(np.uint32)
         least = np.empty((BAND_ROWS, BANDS, len(firsts) - 1), np.uint32)
         empty = np.ones((BAND_ROWS, len(firsts) - 1), bool)
+        before = np.zeros(len(values) + 1, np.int32)
         for k in range(BAND_ROWS):
             own = kind == k
-            borders = np.concatenate(([0], np.cumsum(own)))[firsts]
+            np.cumsum(own, out=before[1:])
+            borders = before[firsts]
             empty[k] = borders[1:] == borders[:-1]
             chosen = values[own]
+            spread = np.full(len(chosen) + 1, 0xFFFFFFFF, np.uint32)
             for i in range(BANDS):
-                least[k, i] = np.minimum.reduceat(np.append(chosen * _FACTORS[i] + _TERMS[i], np.uint32(0xFFFFFFFF)), borders[:-1])
+                np.multiply(chosen, _FACTORS[i], out=spread[:-1])
+                least[k, i] = np.minimum.reduceat(spread, borders[:-1])
         filled = least.copy()
         for k in range(BAND_ROWS):
             missing = empty[k].copy()
@@ -65,10 +83,15 @@ def band_keys(lines: pa.Array) -> np.ndarray:
                 filled[k][:, use] = least[other][:, use] + np.uint32(step)
                 missing &= ~use
         keys = np.zeros((len(firsts) - 1, BANDS), np.uint64)
+        sketch = np.zeros(len(firsts) - 1, np.uint64)
         for k in range(BAND_ROWS):
             keys = keys * np.uint64(0x9FB21C651E98DF25) + filled[k].T + np.uint64(1)
-        out.append(mix(keys + np.arange(BANDS, dtype=np.uint64)))
-    return np.concatenate(out)
+            for i in range(BANDS):
+                bit = (filled[k, i] * np.uint32(0x9E3779B1)) >> np.uint32(31)
+                sketch |= bit.astype(np.uint64) << np.uint64(k * BANDS + i)
+        all_keys.append(mix(keys + np.arange(BANDS, dtype=np.uint64)))
+        sketches.append(sketch)
+    return np.concatenate(all_keys), np.concatenate(sketches)
 
 
 def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -78,7 +101,7 @@ def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, n_lines: int) -> DataFrame:
-    """Edges between lines that share a band key."""
+    """Edges between lines that share a band key and most bits of their sketches."""
     buckets = max(1, -(-n_lines * BANDS // BUCKET_KEYS), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def packed(batches):
@@ -86,21 +109,38 @@ def _candidates(lines: DataFrame, n_lines: int) -> DataFrame:
             nodes, firsts = np.unique(batch.column("node").to_numpy(), return_index=True)
             if not len(nodes):
                 continue
-            keys = band_keys(batch.column("line").take(pa.array(firsts))).ravel()
-            pairs = np.stack((keys.view(np.int64), np.repeat(nodes, BANDS)), axis=1)
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            keys, sketches = sign_lines(batch.column("line").take(pa.array(firsts)))
+            keys = keys.ravel()
+            entries = np.empty(len(keys), _ENTRY)
+            entries["key"], entries["node"], entries["sketch"] = keys >> np.uint64(32), np.repeat(nodes, BANDS), np.repeat(sketches, BANDS)
+            bucket = (keys.astype(np.uint32) % np.uint32(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
-            parts = np.split(pairs[order], starts[1:])
+            parts = np.split(entries[order], starts[1:])
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([p.tobytes() for p in parts], pa.binary())], ["bucket", "pairs"])
 
     def linked(batches):
         for table in sorted_groups(batches, "bucket"):
-            keys, nodes = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.int64).reshape(-1, 2).T
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
-            same = (keys[1:] == keys[:-1]) & (nodes[1:] != nodes[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[:-1][same]), pa.array(nodes[1:][same])], ["a", "b"])
+            entries = np.frombuffer(b"".join(table["pairs"].to_pylist()), _ENTRY)
+            entries = entries[np.lexsort((entries["node"], entries["key"]))]
+            keys, nodes, sketches = entries["key"], entries["node"], entries["sketch"]
+            new = np.ones(len(keys), bool)  # a line that several tasks have signed counts once
+            new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+            keys, nodes, sketches = keys[new], nodes[new], sketches[new]
+            waiting = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+            starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            a, b = [], []
+            leader = starts[np.searchsorted(starts, waiting, "right") - 1]
+            while len(waiting):  # lines unlike the first of their key try the next one that is left over
+                like = np.bitwise_count(~(sketches[waiting] ^ sketches[leader]) & np.uint64((1 << BANDS * BAND_ROWS) - 1)) >= LIKELY_BITS
+                a.append(nodes[leader[like]])
+                b.append(nodes[waiting[like]])
+                waiting = waiting[~like]
+                if len(waiting):
+                    first = np.concatenate(([True], keys[waiting[1:]] != keys[waiting[:-1]]))
+                    leader = waiting[np.flatnonzero(first)][np.cumsum(first) - 1][~first]
+                    waiting = waiting[~first]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *x])) for x in (a, b)], ["a", "b"])
 
     pairs = lines.select("node", "line").mapInArrow(packed, "bucket long, pairs binary")
     return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(linked, "a long, b long")

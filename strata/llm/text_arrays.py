@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as flat numpy arrays.
 
-A column of strings is cut into blocks of a few megabytes (a longer text is a
+A column of strings is cut into blocks of half a megabyte (a longer text is a
 block of its own), so that memory stays bounded whatever the row sizes. Words,
 lines and shingles are ranges of one flat array; ``RangeHash`` hashes any range
 from prefix sums, without a loop over ranges.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 # Odd multiplier of the range hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
