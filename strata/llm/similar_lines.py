@@ -189,8 +189,7 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("dropped"))
     text = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
     others = [F.col("doc").getField(c).alias(c) if c != "text" else text.alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    count = F.coalesce(F.size(F.filter(split, lambda line: line.rlike(r"\S"))), F.lit(0))
-    return whole.select(*others, F.greatest(count, F.lit(0)).alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
+    return whole.select(*others, F.greatest(F.size(split), F.lit(0)).alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
