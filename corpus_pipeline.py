@@ -31,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and documents that are left without any of their lines out of the corpus."""
-    cleaned = drop_similar_lines(docs).where("n_dropped < n_lines or n_lines = 0")
+    cleaned = drop_similar_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
