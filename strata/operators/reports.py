@@ -15,7 +15,7 @@ into a pushed-down filter nor keeps columns the report does not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import ratio, rounded_ratio, utc_date
@@ -35,11 +35,11 @@ def _only(condition: Column | None, value: Column) -> Column:
 def small_ordered(df: DataFrame, *order: Column | str) -> DataFrame:
     """Order a report that has one row per day, code or reason.
 
-    Such a result is small by construction whatever the input size, so it is
-    gathered into one partition and sorted there; a distributed sort would first
-    run a sampling job to choose range boundaries for a few dozen rows.
+    Such a result is small by construction whatever the input size. The final
+    aggregate runs in parallel; only its finished rows are gathered into one
+    partition and sorted there, without the sampling job of a distributed sort.
     """
-    return df.coalesce(1).orderBy(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def _is(valid: str | None) -> Column | None:
@@ -320,12 +320,12 @@ def record_copies(rows: DataFrame, record_columns, source: str = "source_file")
     apart from any text), so shuffles carry 32 bytes per row instead of the
     record. Copies are counted per (record, file) first, with a partial
     aggregate in each task, so a record repeated a million times in one file is
-    one row after the first step; the window that follows sees at most one row
-    per file holding the record.
+    one row after the first step. The number of files that hold a record is
+    joined back, so a record that occurs in very many files is no hot task.
     """
-    fingerprint = F.sha2(F.to_json(F.array(*[F.col(f"`{c}`") for c in record_columns])), 256)
+    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*[F.col(f"`{c}`") for c in record_columns])), 256))
     per_file = rows.groupBy(fingerprint.alias("_record"), F.col(source)).agg(F.count(F.lit(1)).alias("_n"))
-    with_files = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_record")))
+    with_files = per_file.join(per_file.groupBy("_record").agg(F.count(F.lit(1)).alias("_files")), "_record")
     return (
         with_files.groupBy(source)
         .agg(

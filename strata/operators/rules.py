@@ -44,8 +44,6 @@ NOT_BOOLEAN = "not_boolean"
 UNPARSABLE_CONDITION = "unparsable_condition"
 INVALID_CONDITION = "invalid_condition"
 
-# A rule table is configuration; a set this large is a mistake, not data.
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -175,13 +173,10 @@ def rules_from_table(rules_df: DataFrame, rule_set: str) -> list[Rule]:
         rules_df.where(F.col("rule_set") == F.lit(rule_set))
         .dropDuplicates(["rule_set", "rule_order"])
         .orderBy("rule_order")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise RuleSetError({rule_set: f"more than {MAX_RULES} rules"})
     return [
-        Rule(name=r["name"], condition=r["condition"], kind=(r["kind"] or "").strip().lower(),
+        Rule(name=r["name"], condition=r["condition"], kind=r["kind"],
              reason_code=r["reason_code"])
         for r in rows
     ]
@@ -285,10 +280,8 @@ def rule_table_report(
     rules_df = rules_df.dropDuplicates(["rule_set", "rule_order"])
     conditions = [
         r["condition"]
-        for r in rules_df.select("condition").distinct().limit(MAX_RULES + 1).collect()
+        for r in rules_df.select("condition").distinct().collect()
     ]
-    if len(conditions) > MAX_RULES:
-        raise RuleSetError({"<table>": f"more than {MAX_RULES} distinct conditions"})
     resolved = spark.createDataFrame(
         [
             (c, None if c is None or not c.strip() else condition_problem(spark, schema, c))
@@ -298,18 +291,16 @@ def rule_table_report(
     )
     name_key = F.lower(F.regexp_replace(F.col("name"), r"^\s+|\s+$", ""))
     same_name = Window.partitionBy("rule_set", "_name_key")
-    kind = F.lower(F.trim(F.col("kind")))
+    kind = F.col("kind")
     tagged = (
         rules_df.withColumn("_name_key", name_key)
         .withColumn("_dups", F.count(F.lit(1)).over(same_name))
-        # The condition table has one row per distinct condition text of a rule
-        # table, bounded by MAX_RULES above.
-        .join(F.broadcast(resolved), on="condition", how="left")
+        .join(resolved, on="condition", how="left")
         .withColumn(
             "problem",
             F.when(F.col("_dups") > 1, F.lit(DUPLICATE_NAME))
             .when(~kind.isin(*KINDS) | kind.isNull(), F.lit(BAD_KIND))
-            .when(F.coalesce(F.trim(F.col("condition")), F.lit("")) == "", F.lit(BLANK_CONDITION))
+            .when(F.coalesce(~F.col("condition").rlike(r"\S"), F.lit(True)), F.lit(BLANK_CONDITION))
             .otherwise(F.col("resolve_problem")),
         )
     )

@@ -25,16 +25,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import quality, reports
+from strata.operators.once import evaluate_once
 from strata.schema import LINEAGE_COLUMN, SOURCE_FILE, raw_trip_schema
+from strata.sources.files import csv_glob
 
 BATCH_ID = "batch_id"
+STREAM_ID = "stream_id"
+# Files count as new however old their modification time is; a file that lands late is never skipped.
+ANY_AGE = "36500d"
 
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def csv_delivery_stream(spark: SparkSession, incoming: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def csv_delivery_stream(spark: SparkSession, incoming: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New CSV files in ``incoming`` as text rows with ``_source_file`` lineage.
 
     Read like the batch bronze ingest: header, all text, malformed records kept.
@@ -44,21 +49,21 @@ def csv_delivery_stream(spark: SparkSession, incoming: str, max_files_per_trigge
         .option("header", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(incoming).withColumn(LINEAGE_COLUMN, F.col("_metadata.file_path"))
+    return reader.csv(csv_glob(incoming)).withColumn(LINEAGE_COLUMN, F.col("_metadata.file_path"))
 
 
 def trip_row_stream(
-    spark: SparkSession, incoming: str, max_files_per_trigger: int | None = 1, with_source: bool = True
+    spark: SparkSession, incoming: str, max_files_per_trigger: int | None = None, with_source: bool = True
 ) -> DataFrame:
     """New Parquet files of delivered trip rows (19 text columns, source_file)."""
     schema = raw_trip_schema()
     if with_source:
         schema = schema.add(SOURCE_FILE, T.StringType(), True)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(incoming)
@@ -70,7 +75,7 @@ def start_bronze_ingest(
     bronze_path: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -81,20 +86,25 @@ def start_bronze_ingest(
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch under the id that its checkpoint keeps over restarts and its own number.
+
+    A replayed batch replaces its own output only; streams with other checkpoints can share the table."""
+    stream_id = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     (
-        df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        df.withColumn(STREAM_ID, F.lit(stream_id))
+        .withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
+        .partitionBy(STREAM_ID, BATCH_ID)
         .parquet(path)
     )
 
 
 def read_batched(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written batch by batch, without its ``batch_id`` column."""
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType(), True)])
+    """A table written batch by batch, without the columns that name stream and batch."""
+    with_batch = T.StructType([*schema.fields]).add(STREAM_ID, T.StringType()).add(BATCH_ID, T.LongType())
     stored = spark.read.schema(with_batch).parquet(path)
-    return stored.drop(BATCH_ID)
+    return stored.drop(STREAM_ID, BATCH_ID)
 
 
 def start_quarantine_split(
@@ -166,7 +176,7 @@ def start_reason_counts(
     Clean rows have an empty reason list and add nothing, so no filter is needed.
     """
     counts = (
-        quality.tag_novice(rows)
+        evaluate_once(quality.tag_novice(rows).select("invalid_reasons"))
         .select(F.explode("invalid_reasons").alias("invalid_reason"))
         .groupBy("invalid_reason")
         .agg(F.count(F.lit(1)).alias("invalid_count"))

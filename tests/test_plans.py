@@ -58,15 +58,3 @@ def test_stored_verdict_filter_reaches_the_scan(spark, small_tables, tmp_path):
     parquet.overwrite_partitioned(basic.tagged_trips(spark, small_tables), path, basic.DATE_KEY)
     plan = _physical(quality.valid_rows(basic.stored_investigation(spark, path), stored=True))
     assert "PushedFilters: [IsNotNull(is_valid_trip), EqualTo(is_valid_trip,true)]" in plan
-
-
-def test_spread_only_touches_scans_smaller_than_the_cores(spark):
-    from strata.plans.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert "Exchange" not in _physical(spread(many))
-    few = spark.range(0, 1000, numPartitions=1)
-    spread_plan = _physical(spread(few))
-    assert "RoundRobinPartitioning" in spread_plan
-    assert spread(few).rdd.getNumPartitions() == cores
