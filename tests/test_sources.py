@@ -50,6 +50,14 @@ def test_strict_keeps_text_and_rejects_reordered_headers(spark, tmp_path):
         csv.read_strict(spark, files.csv_glob(str(tmp_path / "m")), ABC)
 
 
+def test_strict_reads_files_that_share_a_reordered_header(spark, tmp_path):
+    _write(tmp_path / "r" / "one.csv", "C,a,b\n3,1,2\n")
+    _write(tmp_path / "r" / "two.csv", "C,a,b\n6,4,5\n")
+    df = csv.read_strict(spark, files.csv_glob(str(tmp_path / "r")), ABC, lineage="f")
+    assert df.columns == ["a", "b", "c", "f"]
+    assert sorted((r.a, r.b, r.c, r.f[-7:]) for r in df.collect()) == [("1", "2", "3", "one.csv"), ("4", "5", "6", "two.csv")]
+
+
 def test_csv_folder_reads_top_level_csv_only(spark, tmp_path):
     root = tmp_path / "landing"
     _write(root / "one.csv", "a,b,c\n1,2,3\n")
