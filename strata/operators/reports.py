@@ -15,6 +15,8 @@ into a pushed-down filter nor keeps columns the report does not read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,13 @@ def rows_by_date(df: DataFrame, date: str = "pickup_date", false_verdict: str |
     )
 
 
+def figures(*parts: DataFrame) -> DataFrame:
+    """One row of all the whole-number figures that one-row tables hold; a missing or NULL figure is 0."""
+    names = [name for part in parts for name in part.columns]
+    rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return rows.agg(*(F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name) for name in names))
+
+
 def row_count(df: DataFrame, name: str = "row_count", valid: str | None = None) -> DataFrame:
     """The row count (of rows whose ``valid`` is true, if given) as a one-row frame."""
     return df.agg(F.count(_only(_is(valid), F.lit(1))).alias(name))

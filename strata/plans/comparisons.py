@@ -1,8 +1,8 @@
 """Reports comparing the two quality variants and reconciling their outputs.
 
-All take a session and a table folder holding ``taxi_trips``. Both variants
-judge each row in the same pass (see ``operators.variants``), so no report
-joins the variants' results.
+The comparisons take a session and a table folder holding ``taxi_trips``. Both
+variants judge each row in the same pass (see ``operators.variants``), so none
+joins the variants' results. The reconciliation reads the tables that the jobs stored.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from strata.operators import reports, variants
 from strata.operators.trip_rules import BASIC_RULES, NOVICE_RULES
 from strata.plans import basic, novice
 from strata.plans import trip_sql as q
-from strata.plans.tables import taxi_trips
+from strata.plans.tables import taxi_trips, work_dir
+from strata.schema import LINEAGE_COLUMN, SOURCE_FILE, TRIP_COLUMNS
+from strata.sources import parquet
 
 DISAGREEMENT_COLUMNS = (
     "tpep_pickup_datetime",
@@ -46,28 +48,18 @@ def variant_daily_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.daily_comparison(both_variants(spark, tables_dir))
 
 
-def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row checking that gold trip counts add up to clean silver row counts."""
-    basic_tagged = basic.tagged_trips(spark, tables_dir)
-    novice_tagged = novice.tagged_trips(spark, tables_dir)
-    b_valid, n_valid = "is_valid_trip", "is_valid"
-    parts = [
-        reports.row_count(basic_tagged, "basic_clean_rows", valid=b_valid),
-        reports.daily_metrics_rounded(basic_tagged, basic.DATE_KEY, valid=b_valid).agg(
-            F.sum("trip_count").alias("basic_daily_trips")
-        ),
-        reports.row_count(novice_tagged, "novice_clean_rows", valid=n_valid),
-        reports.daily_summary(novice_tagged, valid=n_valid).agg(F.sum("trip_count").alias("novice_daily_trips")),
-        reports.vendor_payment_summary(novice_tagged, valid=n_valid).agg(
-            F.sum("trip_count").alias("novice_vendor_trips")
-        ),
-    ]
-    names = ["basic_clean_rows", "basic_daily_trips", "novice_clean_rows", "novice_daily_trips",
-             "novice_vendor_trips"]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    row = merged.agg(*(F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in names))
+def gold_balance(spark: SparkSession, basic_paths: dict[str, str], novice_paths: dict[str, str]) -> DataFrame:
+    """One row comparing the trips that the stored gold tables count with the rows of the stored clean tables."""
+    rows, trips = F.count(F.lit(1)), F.sum("trip_count")
+    basic_clean = parquet.read_layer(spark, basic_paths["clean"], basic.investigation_schema(spark))
+    novice_clean = parquet.read_layer(spark, novice_paths["clean"], novice.clean_schema(spark))
+    row = reports.figures(
+        basic_clean.agg(rows.alias("basic_clean_rows")),
+        parquet.read_layer(spark, basic_paths["gold"], basic.gold_schema()).agg(trips.alias("basic_daily_trips")),
+        novice_clean.agg(rows.alias("novice_clean_rows")),
+        spark.read.parquet(novice_paths["daily"]).agg(trips.alias("novice_daily_trips")),
+        spark.read.parquet(novice_paths["vendor"]).agg(trips.alias("novice_vendor_trips")),
+    )
     return row.withColumn(
         "consistent",
         (F.col("basic_clean_rows") == F.col("basic_daily_trips"))
@@ -76,6 +68,19 @@ def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store both variants' silver and gold tables and check that their trip counts add up."""
+    trips = taxi_trips(spark, tables_dir)
+    root = work_dir(spark, "gold-balance")
+    basic_paths, novice_paths = basic.layer_paths(f"{root}/basic"), novice.layer_paths(f"{root}/novice")
+    parquet.overwrite(trips.withColumnRenamed(SOURCE_FILE, LINEAGE_COLUMN), basic_paths["bronze"])
+    basic.silver_clean(spark, basic_paths["bronze"], basic_paths["investigation"], basic_paths["clean"])
+    basic.gold_load(spark, basic_paths["clean"], basic_paths["gold"])
+    novice.silver_split(spark, trips.select(*TRIP_COLUMNS), novice_paths)
+    novice.gold_load(spark, novice_paths)
+    return gold_balance(spark, basic_paths, novice_paths)
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _B = {"pickup_ts": "b_pickup_ts", "dropoff_ts": "b_dropoff_ts", "trip_duration_min": "b_duration",

@@ -238,26 +238,23 @@ FROM novice_tagged GROUP BY source_file ORDER BY source_file
 """
 
 
-def split_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row checking that the novice split and reason counts add up."""
-    tagged = tagged_trips(spark, tables_dir)
-    valid = F.col("is_valid")
-    split = tagged.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(valid, 1)).alias("clean_rows"),
-        F.count(F.when(~valid, 1)).alias("quarantined_rows"),
-        F.coalesce(F.sum(F.when(~valid, F.size("invalid_reasons"))), F.lit(0)).cast("long").alias(
-            "reason_list_length"
+def split_balance(spark: SparkSession, bronze: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """One row comparing the stored silver tables with the records they were made from.
+
+    Each figure comes from a table of its own, so rows missing from any of them, or
+    written twice, show as ``balanced`` being false.
+    """
+    clean = parquet.read_layer(spark, paths["clean"], clean_schema(spark))
+    investigation = parquet.read_layer(spark, paths["investigation"], investigation_schema(spark))
+    row = reports.figures(
+        bronze.agg(F.count(F.lit(1)).alias("input_rows")),
+        clean.agg(F.count(F.lit(1)).alias("clean_rows")),
+        investigation.agg(
+            F.count(F.lit(1)).alias("quarantined_rows"), F.sum(F.size("invalid_reasons")).alias("reason_list_length")
         ),
+        spark.read.parquet(paths["reason_counts"]).agg(F.sum("invalid_count").alias("reason_occurrences")),
     )
-    occurrences = reports.reason_counts(tagged).agg(
-        F.coalesce(F.sum("invalid_count"), F.lit(0)).cast("long").alias("reason_occurrences")
-    )
-    both = split.unionByName(occurrences, allowMissingColumns=True).agg(
-        *(F.max(c).alias(c) for c in ("input_rows", "clean_rows", "quarantined_rows", "reason_occurrences",
-                                      "reason_list_length"))
-    )
-    return both.select(
+    return row.select(
         "input_rows", "clean_rows", "quarantined_rows", "reason_occurrences", "reason_list_length",
         (
             (F.col("input_rows") == F.col("clean_rows") + F.col("quarantined_rows"))
@@ -266,6 +263,14 @@ def split_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def split_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the novice silver tables and check that the split and reason counts add up."""
+    bronze = taxi_trips(spark, tables_dir).select(*TRIP_COLUMNS)
+    paths = layer_paths(work_dir(spark, "novice-balance"))
+    silver_split(spark, bronze, paths)
+    return split_balance(spark, bronze, paths)
+
+
 SPLIT_RECONCILIATION_SQL = f"""
 WITH {q.NOVICE_TAGGED_CTE},
 s AS (
