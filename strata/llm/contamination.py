@@ -1,11 +1,9 @@
-"""Documents that contain benchmark items, also with small edits.
-
-The CGK embedding walks over a text, and at each step a random bit that depends on
-the step and the character decides whether to move on. Two texts at a small edit
-distance fall into step again after an edit, so their walks agree at most steps:
-edit distance becomes Hamming distance. Windows are hashed on a sample of steps;
-several walks and several windows of each item reach the wanted recall, and every
-hit is confirmed by its exact edit distance.
+"""Documents that contain benchmark items, also with edits.
+
+Edits leave short runs of characters between them unchanged. In a copy of an item these
+runs lie about as far apart as in the item itself, so that subtracting their places
+gives nearly the same begin for all of them. Where enough runs agree on a begin, the
+exact edit distance decides.
 """
 
 from __future__ import annotations
@@ -18,41 +16,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import documents
-from strata.llm.text_arrays import byte_blocks, code_points, letter_tables, mix
+from strata.llm.text_arrays import byte_blocks, code_points, letter_tables
 from strata.plans.tables import read_table
 
-WALKS = 4
-# Steps of a walk over a long and a short item; a walk covers about half as many characters.
-LONG_STEPS, SHORT_STEPS = 64, 24
-SAMPLED_STEPS = 10
-# Windows of an item that are looked for at least, if it has so many words.
-WINDOWS = 16
+# For items of at least so many letters and digits: characters of a run, and the share of the item's runs that
+# must agree on a begin. With 20% of the characters edited, two to four times as many do.
+RUNS = [(20, 4, 0.12), (40, 5, 0.12), (64, 7, 0.07), (128, 8, 0.06)]
+# Begins that differ by less count as one, as edits shift them.
+BAND = 16
+# Longer items are looked for by parts: if an item is within a distance, so is one of its parts.
+PART_CHARS = 400
+# Equal runs of a part that are compared, so that a repetitive one does not take long.
+REPEATS = 4
 # Shorter items, in letters and digits, cannot be told from ordinary text.
 LEAST_CHARS = 20
-ANCHOR_BUCKETS = 1 << 16
-ANCHOR_CHARS = 6
-# Characters of benchmark items that are sent to the executors at a time.
-SLICE_CHARS = 4_000_000
+# Characters of benchmark items that are sent to the executors at a time, and that are compared at a time.
+SLICE_CHARS, GROUP_CHARS = 4_000_000, 100_000
+
+
+@dataclass
+class Runs:
+    """The sorted runs of some items, with the part of an item and the place in it."""
 
-_random = np.random.default_rng(5)
-_MOVES = _random.integers(0, 2, (WALKS, LONG_STEPS, 256)).astype(np.int64)
-_SAMPLES = [
-    {steps: set(_random.choice(steps, SAMPLED_STEPS, replace=False).tolist()) for steps in (SHORT_STEPS, LONG_STEPS)}
-    for _ in range(WALKS)
-]
+    size: int
+    keys: np.ndarray
+    part: np.ndarray
+    offset: np.ndarray
+    known: np.ndarray
+    # for each part: how many runs must agree, its item, and where it begins in the item
+    least: np.ndarray
+    item: np.ndarray
+    begin: np.ndarray
 
 
 @dataclass
 class Items:
-    """Benchmark items with the hashes of their windows, sorted."""
+    """Benchmark items and their runs."""
 
     ids: list[int]
     texts: list[str]
-    anchors: np.ndarray
-    keys: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
-    steps: list[int]
+    runs: list[Runs]
 
 
 def plain_texts(texts: pa.Array):
@@ -70,67 +73,89 @@ def plain_texts(texts: pa.Array):
         yield first, plain, rows, places - np.repeat(offsets[:-1], np.diff(rows))
 
 
-def _word_starts(plain: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words begin, and a bucket number from the next characters."""
-    starts = np.zeros(len(plain) + 1, bool)
-    starts[offsets] = True
-    starts[1:-1] |= plain[:-1] == 32
-    starts = np.flatnonzero(starts[:-1])
-    padded = np.concatenate((plain, np.zeros(ANCHOR_CHARS, np.uint32)))
-    bucket = np.zeros(len(starts), np.uint32)
-    for i in range(ANCHOR_CHARS):
-        bucket = (bucket ^ padded[starts + i]) * np.uint32(0x9E3779B1)
-    return starts, bucket >> np.uint32(16)
-
-
-def _window_keys(plain: np.ndarray, starts: np.ndarray, steps: list[int]):
-    """Walk from all starts at once; for each number of steps and each walk one hash of the sampled characters."""
-    symbols = np.concatenate((plain.astype(np.uint8), np.zeros(LONG_STEPS + 1, np.uint8)))
-    for walk in range(WALKS):
-        at = starts.copy()
-        keys = {n: np.full(len(starts), walk * 64 + n, np.uint64) for n in steps}
-        for step in range(max(steps, default=0)):
-            symbol = symbols[at]
-            for n in steps:
-                if step in _SAMPLES[walk][n]:
-                    keys[n] = keys[n] * np.uint64(0x9FB21C651E98DF25) + symbol
-            at += _MOVES[walk, step][symbol]
-        for n in steps:
-            yield n, mix(keys[n])
+def _run_keys(plain: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` characters from each place on as one number; eight at most."""
+    symbols = np.concatenate((plain.astype(np.uint8), np.zeros(7, np.uint8)))
+    return np.ndarray(len(plain), np.uint64, symbols, strides=(1,)) & np.uint64((1 << 8 * size) - 1)
+
+
+def _buckets(keys: np.ndarray) -> np.ndarray:
+    return keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+
+
+def _index_runs(texts: dict[int, str], size: int, share: float) -> Runs:
+    parts, keys, part, offset = [], [], [], []
+    for i, text in texts.items():
+        own = _run_keys(np.frombuffer(text.encode("utf-32-le"), np.uint32), size)[: len(text) - size + 1]
+        for piece in np.array_split(np.arange(len(own)), -(-len(own) // PART_CHARS)):
+            keys.append(own[piece])
+            part.append(np.full(len(piece), len(parts)))
+            offset.append(piece - piece[0])
+            parts.append((i, piece[0]))
+    keys, part, offset = map(np.concatenate, (keys, part, offset))
+    order = np.lexsort((offset, part, keys))
+    keys, part, offset = keys[order], part[order], offset[order]
+    places = np.arange(len(keys))
+    begins = np.concatenate(([True], (keys[1:] != keys[:-1]) | (part[1:] != part[:-1])))
+    few = places - np.maximum.accumulate(np.where(begins, places, 0)) < REPEATS
+    keys, part, offset = keys[few], part[few], offset[few]
+    known = np.zeros(1 << 20, bool)
+    known[_buckets(keys)] = True
+    item, begin = np.array(parts).T
+    return Runs(size, keys, part, offset, known, np.bincount(part) * share, item, begin)
 
 
 def index_items(rows: list[tuple[int, str]]) -> Items:
-    """Hash the windows of items given as ``(id, text)``."""
-    ids, texts, found = [], [], []
+    """The runs of items given as ``(id, text)``."""
+    texts = []
     for _, plain, offsets, _ in plain_texts(pa.array([text for _, text in rows], pa.string())):
-        for start, end in zip(offsets, offsets[1:]):
-            own = plain[start:end]
-            text = own.tobytes().decode("utf-32-le").strip()
-            row = len(found)
-            found.append((text, *_word_starts(own, np.array([0, len(own)]))) if len(text) >= LEAST_CHARS else None)
-            ids.append(rows[row][0])
-            texts.append(text)
-    frequency = np.bincount(np.concatenate([np.zeros(0, np.int64), *(f[2] for f in found if f)]).astype(np.int64), minlength=ANCHOR_BUCKETS)
-    anchors = np.zeros(ANCHOR_BUCKETS, bool)
-    windows = {}
-    for i, f in enumerate(found):
-        if f:
-            text, starts, buckets = f
-            steps = LONG_STEPS if len(text) >= LONG_STEPS else SHORT_STEPS
-            fits = starts + steps * 5 // 8 <= len(text)
-            windows[i] = steps, starts[fits], buckets[fits]
-            anchors[windows[i][2][np.argsort(frequency[windows[i][2]], kind="stable")[:WINDOWS]]] = True
-    keys, items, offsets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for i, (steps, starts, buckets) in windows.items():
-        starts = starts[anchors[buckets]]
-        plain = np.frombuffer(texts[i].encode("utf-32-le"), np.uint32)
-        for _, key in _window_keys(plain, starts, [steps]):
-            keys.append(key)
-            items.append(np.full(len(key), i))
-            offsets.append(starts)
-    keys, items, offsets = map(np.concatenate, (keys, items, offsets))
-    order = np.argsort(keys, kind="stable")
-    return Items(ids, texts, anchors, keys[order], items[order], offsets[order], sorted({w[0] for w in windows.values()}))
+        texts += [plain[start:end].tobytes().decode("utf-32-le").strip() for start, end in zip(offsets, offsets[1:])]
+    runs = []
+    for (least, size, share), most in zip(RUNS, [r[0] for r in RUNS[1:]] + [float("inf")]):
+        group, chars = {}, 0
+        for i, text in enumerate(texts):
+            if least <= len(text) < most:
+                group[i] = text
+                chars += len(text)
+                if chars >= GROUP_CHARS:
+                    runs.append(_index_runs(group, size, share))
+                    group, chars = {}, 0
+        if group:
+            runs.append(_index_runs(group, size, share))
+    return Items([i for i, _ in rows], texts, runs)
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+
+
+def _likely_places(runs: Runs, plain: np.ndarray):
+    """``item, first, last``: items, and between which places of the text they may begin."""
+    keys = _run_keys(plain, runs.size)
+    at = np.flatnonzero(runs.known[_buckets(keys)])
+    low = np.searchsorted(runs.keys, keys[at], "left")
+    count = np.searchsorted(runs.keys, keys[at], "right") - low
+    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    offset = runs.offset[entry]
+    begin = np.repeat(at, count) - offset + PART_CHARS
+    # part, band of begins, place in the part; every begin lies in two bands
+    found = (runs.part[entry] << 40) + (begin // BAND + 1 << 9) + offset
+    found = np.concatenate((found, found - (1 << 9)))
+    found.sort()
+    bands = found[_firsts(found)] >> 9
+    firsts = _firsts(bands)
+    count = np.diff(np.append(firsts, len(bands)))
+    bands = bands[firsts]
+    enough = count >= runs.least[bands >> 31]
+    part, band = bands[enough] >> 31, bands[enough] & (1 << 31) - 1
+    item, begin = runs.item[part], (band - 1) * BAND - PART_CHARS - runs.begin[part]
+    order = np.lexsort((begin, item))
+    item, begin = item[order], begin[order]
+    apart = np.flatnonzero((np.diff(item) != 0) | (np.diff(begin) > 2 * BAND)) + 1
+    for first, end in zip([0, *apart], [*apart, len(item)]):
+        if first < end:
+            yield int(item[first]), int(begin[first]), int(begin[end - 1]) + 2 * BAND
 
 
 def closest(pattern: str, text: str) -> tuple[int, int]:
@@ -205,28 +230,16 @@ def _matcher(index, percent: int):
 
 
 def _matches(items: Items, plain: np.ndarray, offsets: np.ndarray, places: np.ndarray, percent: int):
-    if not len(items.keys) or not len(plain):
+    if not len(plain):
         return
-    starts, buckets = _word_starts(plain, offsets)
-    starts = starts[items.anchors[buckets]]
-    hits = set()
-    for _, keys in _window_keys(plain, starts, items.steps):
-        low = np.searchsorted(items.keys, keys, "left")
-        for i in np.flatnonzero(items.keys[np.minimum(low, len(items.keys) - 1)] == keys):
-            at = int(low[i])
-            while at < len(items.keys) and items.keys[at] == keys[i]:
-                hits.add((int(items.item[at]), int(starts[i] - items.offset[at])))
-                at += 1
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for item, begin in sorted(hits):
+    for item, first, last in (place for runs in items.runs for place in _likely_places(runs, plain)):
         pattern = items.texts[item]
         slack = len(pattern) * (100 - percent) // 100
-        # the hit lies inside the text, even if the item would begin before it
-        row = int(np.searchsorted(offsets, max(begin, 0) + len(pattern) // 2, "right")) - 1
-        for row in {row, int(np.searchsorted(offsets, max(begin, 0), "right")) - 1}:
-            if not 0 <= row < len(offsets) - 1:
-                continue
-            low, high = max(offsets[row], begin - slack), min(offsets[row + 1], begin + len(pattern) + slack)
+        # the middle of the item lies inside the text, even if the item would begin before it
+        rows = np.searchsorted(offsets, (first + len(pattern) // 2, last + len(pattern) // 2), "right") - 1
+        for row in range(max(rows[0], 0), min(rows[1] + 1, len(offsets) - 1)):
+            low, high = max(offsets[row], first - slack), min(offsets[row + 1], last + len(pattern) + slack)
             if high - low < len(pattern) - slack:
                 continue
             text = plain[low:high].tobytes().decode("utf-32-le")

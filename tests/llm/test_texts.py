@@ -83,6 +83,25 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}
 
 
+def _edited(text, share):
+    """Made-up damage: characters replaced, inserted and deleted at random places."""
+    letters = list(text)
+    for _ in range(int(len(text) * share)):
+        place, new = random.randrange(len(letters)), random.choice("aeioustrnl ")
+        letters[place : place + random.choice((0, 1))] = random.choice(([new], [new], [])) if place else [new]
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("share", [0.15, 0.2])
+@pytest.mark.parametrize("chars", [25, 50, 70, 250, 1500])
+def test_benchmark_items_are_found_up_to_the_accepted_distance(spark, chars, share):
+    words = ["".join(random.choices("aeioustrnl", k=random.randint(2, 8))) for _ in range(500)]
+    items = [(i, " ".join(random.choices(words, k=chars))[:chars].strip()) for i in range(60)]
+    texts = [" ".join([*random.choices(words, k=20), _edited(t, share), *random.choices(words, k=20)]) for _, t in items]
+    found = contamination.find_items(_rows(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert len({r.doc_id for r in found.collect() if r.doc_id == r.item_id}) >= 59
+
+
 def test_surrogates_are_stable_and_distinct(spark):
     # made-up addresses and numbers
     texts = ["Mr. John Smith: a.b1@mail.example.com, +1 (275) 555-5927", "ask a.b1@mail.example.com or 10.1.2.3", None]
