@@ -28,7 +28,7 @@ NUMBERS = re.compile(
     rf"|(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"
     r"|(?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?<!\w)(?P<secret>(?=[a-f]*\d)[0-9a-f]{32,128})(?!\w)"
+    r"|(?<!\w)(?P<secret>(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128})(?!\w)"
 )
 # Forms of address by the gender they tell.
 TITLES = {"m": ["Mr", "Herr", "Señor", "Monsieur", "Господин"], "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Госпожа"]}
@@ -101,7 +101,8 @@ def surrogate(kind: str, original: str, key: bytes) -> str:
         value = permute(int.from_bytes(bytes(map(int, original.split("."))), "big"), 1 << 32, key, kind)
         return ".".join(map(str, value.to_bytes(4, "big")))
     if kind == "secret":
-        return reshape(original, key, kind, "0123456789abcdef")
+        new = reshape(original, key, kind, "0123456789abcdef")
+        return new.upper() if original.isupper() else new
     if kind == "card":  # a valid check digit stays valid, a wrong one wrong
 
         def other(digits: str) -> str:

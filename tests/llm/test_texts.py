@@ -111,6 +111,13 @@ def test_surrogates_are_stable_and_distinct(spark):
     assert sorted(surrogates.permute(i, 1000, b"k", "") for i in range(1000)) == list(range(1000))
 
 
+def test_upper_case_keys_are_replaced():
+    secret = "9F33A8EC" * 5  # made up
+    assert surrogates.NUMBERS.search(f'TOKEN = "{secret}"')["secret"] == secret
+    new = surrogates.surrogate("secret", secret, b"key")
+    assert new != secret and new.isupper() and new.lower() == surrogates.surrogate("secret", secret.lower(), b"key")
+
+
 def test_shards_hold_equal_bytes(spark):
     texts = ["x" * random.randint(0, 40) for _ in range(4000)] + [None, "same"] * 300
     found = shards.assign_shards(_rows(spark, texts), 8).toPandas()
