@@ -30,11 +30,19 @@ NUMBERS = re.compile(
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?<!\w)(?P<secret>(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128})(?!\w)"
 )
-# Forms of address by the gender they tell.
-TITLES = {"m": ["Mr", "Herr", "Señor", "Monsieur", "Господин"], "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Госпожа"]}
-NAME = re.compile(
-    r"\b(?P<title>" + "|".join(sorted(sum(TITLES.values(), []), key=len, reverse=True)) + r")(?P<dot>\.? )(?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)"
-)
+# Forms of address by the gender they tell; some tell none.
+TITLES = {
+    "m": ["Mr", "Herr", "Herrn", "Señor", "Monsieur", "Господин"],
+    "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Госпожа"],
+    "": ["Dr", "Prof", "Professor", "Doctor"],
+}
+_TITLE = "(?:" + "|".join(sorted(sum(TITLES.values(), []), key=len, reverse=True)) + ")"
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-яё]"
+_WORD = rf"(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:[-'’]{_CAPITAL}[^\W\d_]+)*"
+_PARTICLE = "(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|y)"
+NAME = re.compile(rf"\b(?P<title>{_TITLE}(?:\.? {_TITLE})*)(?P<dot>\.? )(?P<name>(?:{_CAPITAL}(?:\.[ -]?| )|{_WORD} |{_PARTICLE} )*{_WORD})")
+# The parts of a name that are replaced: words and initials.
+NAME_PART = re.compile(rf"{_WORD}|(?<!\w){_CAPITAL}(?!\w)")
 # Given names by script and gender, and the two halves of family names by script.
 GIVEN = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Max Noah Oscar Paul".split(),
@@ -115,36 +123,49 @@ def surrogate(kind: str, original: str, key: bytes) -> str:
     return kept + _numbers(original[len(kept) :], lambda digits: reshape(digits, key, kind + kept))
 
 
-def name_surrogate(name: str, gender: str, key: bytes, attempt: int = 0) -> str:
-    """A given name, or a given and a family name, of the same gender and script; each attempt gives another one.
+def name_surrogate(name: str, kind: str, key: bytes, attempt: int = 0) -> str:
+    """Another family name, or given name of the gender ``kind``, in the same script; each attempt gives another one.
 
-    From the fourth attempt on initials are added, so that there is always a free name."""
+    From the fourth attempt on it gets longer, so that there is always a free name."""
     script = "cyrillic" if re.search("[а-яё]", name.lower()) else "latin"
-    draw = int.from_bytes(blake2b(f"{gender}:{name.lower()}:{attempt}".encode(), key=key, digest_size=16).digest(), "big")
+    draw = int.from_bytes(blake2b(f"{kind}:{name.lower()}:{attempt}".encode(), key=key, digest_size=32).digest(), "big")
+    more = max(0, attempt - 2)
+    if kind == "family":
+        choices = [FAMILY[script][0]] * (more + 1) + [FAMILY[script][1]]
+    else:
+        choices = [GIVEN[script, kind] if kind else GIVEN[script, "m"] + GIVEN[script, "f"]] * (more + 1)
     parts = []
-    for choices in (GIVEN[script, gender], *FAMILY[script]):
-        draw, i = divmod(draw, len(choices))
-        parts.append(choices[i])
-    initials = []
-    for _ in range(max(0, attempt - 2)):
-        draw, i = divmod(draw, 26)
-        initials.append(chr(65 + i) + ".")
-    given = " ".join([parts[0], *initials])
-    return f"{given} {parts[1]}{parts[2]}" if " " in name else given if initials else parts[1] + parts[2]
+    for own in choices:
+        draw, i = divmod(draw, len(own))
+        parts.append(own[i])
+    return "".join(parts).capitalize() if kind == "family" else "-".join(parts)
 
 
 def _gender(title: str) -> str:
-    return "m" if title in TITLES["m"] else "f"
+    words = re.findall(r"\w+", title)
+    return next((gender for gender in "mf" if set(words) & set(TITLES[gender])), "")
+
+
+def name_parts(text: str) -> dict[str, str]:
+    """The words of all names after a form of address: family names, and given names with the gender that is told."""
+    given, family = {}, {}
+    for m in NAME.finditer(text):
+        *others, last = NAME_PART.findall(m["name"])
+        family[last] = "family"
+        for word in others:
+            if len(word) > 1:
+                given[word] = given.get(word) or _gender(m["title"])
+    return given | family
 
 
 def _names(docs: DataFrame) -> DataFrame:
-    """The distinct names after a form of address, with the gender that it tells."""
+    """The distinct words of names after a form of address, with what they are."""
 
     def found(batches):
         for batch in batches:
-            names = {(m["name"].lower(), _gender(m["title"])) for t in batch.column("text").to_pylist() if t for m in NAME.finditer(t)}
-            name, gender = list(zip(*sorted(names))) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(name, pa.string()), pa.array(gender, pa.string())], ["name", "gender"])
+            names = {(word.lower(), kind) for t in batch.column("text").to_pylist() if t for word, kind in name_parts(t).items()}
+            name, kind = list(zip(*sorted(names))) or [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(name, pa.string()), pa.array(kind, pa.string())], ["name", "gender"])
 
     return docs.select("text").mapInArrow(found, "name string, gender string").distinct()
 
@@ -153,12 +174,12 @@ def resolve_names(names: DataFrame, key: bytes) -> tuple[int, dict[tuple[str, st
     """The attempt that most names of ``name, gender`` start with, and the later one that each colliding name needs.
 
     Of the names that would share a surrogate the first in order keeps it and the others try again.
-    The more names there are, the more initials all of them get from the start, so that no more than
+    The more names there are, the longer all surrogates are from the start, so that no more than
     about 100,000 collide, whatever the size of the corpus."""
     waiting = stored(names, "names")
     start, space, wanted = 0, 256, waiting.count() ** 2 // 200_000
     while space < wanted:
-        start, space = max(start, 2) + 1, space * 26
+        start, space = max(start, 2) + 1, space * 12
     taken, attempt = None, start
     later: dict[tuple[str, str], int] = {}
     while not waiting.isEmpty():
@@ -179,7 +200,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with ``text`` rewritten, plus ``replaced``: kind, start and end of each surrogate in the new text.
 
     Found are e-mail addresses, phone, card and social security numbers, IP addresses, hexadecimal
-    keys, and names after a form of address. An original has the same surrogate in all documents,
+    keys, and names after a form of address, with later mentions of their words in the same text.
+    A family name has one surrogate in full and short forms. An original has the same surrogate in all documents,
     and different originals of a kind have different ones. A null text stays null and has nothing
     replaced. Rows are neither merged nor dropped; a column named ``replaced`` is replaced."""
     kept = docs.drop("replaced")
@@ -190,21 +212,36 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         once = known(surrogate)
         start, later = attempts.value
 
-        def name(match) -> str:
-            gender, own = _gender(match["title"]), match["name"]
-            return match["title"] + match["dot"] + name_surrogate(own.lower(), gender, key, later.get((own.lower(), gender), start))
+        def other(word: str, kind: str) -> str:
+            if len(word) == 1:
+                return reshape(word, key, "initial") if word.lower() in _ALPHABET else word
+            new = name_surrogate(word.lower(), kind, key, later.get((word.lower(), kind), start))
+            return new.upper() if word.isupper() else new
+
+        def names(text: str):
+            """Names after a form of address, and their words wherever else they stand in the text."""
+            parts = name_parts(text)
+            if not parts:
+                return
+            for m in NAME.finditer(text):
+                new = NAME_PART.sub(lambda p: other(p[0], parts.get(p[0], "")), m["name"])
+                yield m.start(), m.end(), "name", m["title"] + m["dot"] + new
+            parts = {word.upper(): kind for word, kind in parts.items()} | parts
+            words = "|".join(map(re.escape, sorted(parts, key=len, reverse=True)))
+            for m in re.finditer(rf"(?<!\w)(?:{words})(?!\w)", text):
+                yield m.start(), m.end(), "name", other(m[0], parts[m[0]])
 
         for batch in batches:
             texts, found = [], []
             for text in batch.column("text").to_pylist():
                 matches = []
                 if text:
-                    matches += [(m.start(), m.end(), "name", name(m)) for m in NAME.finditer(text)]
+                    matches += names(text)
                     if "@" in text:
                         matches += [(m.start(), m.end(), "email", once("email", m[0], key)) for m in EMAIL.finditer(text)]
                     matches += [(m.start(), m.end(), m.lastgroup, once(m.lastgroup, m[0], key)) for m in NUMBERS.finditer(text)]
                 pieces, spans, at, length = [], [], 0, 0
-                for begin, end, kind, new in sorted(matches):
+                for begin, end, kind, new in sorted(matches, key=lambda m: (m[0], -m[1])):
                     if begin < at:  # inside an entity that began before
                         continue
                     pieces += [text[at:begin], new]

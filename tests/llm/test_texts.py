@@ -111,6 +111,16 @@ def test_surrogates_are_stable_and_distinct(spark):
     assert sorted(surrogates.permute(i, 1000, b"k", "") for i in range(1000)) == list(range(1000))
 
 
+def test_all_forms_of_a_name_are_replaced_alike(spark):
+    # made-up people
+    texts = ["Mr John Smith met Mr. J. Smith. Later Smith's dog and Dr Smith left.", "Mr O'Brien, Mrs Johanna Sophie Schmidt, Prof. Dr. Eva Braun-Weiss", "Smith@mail.example.com wrote to Mr Smith"]
+    found = [r.text for r in surrogates.replace_personal_data(_rows(spark, texts), b"key").orderBy("doc_id").collect()]
+    assert not any(x in " ".join(found) for x in ("John", "Smith", "Brien", "Johanna", "Sophie", "Schmidt", "Eva", "Braun", "Weiss"))
+    family = found[2].split()[-1]
+    assert found[0].count(family) == 4 and f"Later {family}'s dog and Dr {family} left." in found[0]
+    assert found[2].split()[0].endswith(".com")
+
+
 def test_upper_case_keys_are_replaced():
     secret = "9F33A8EC" * 5  # made up
     assert surrogates.NUMBERS.search(f'TOKEN = "{secret}"')["secret"] == secret
