@@ -24,7 +24,11 @@ MAIN_LANGUAGE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that are mostly written in one language that the labelled documents know."""
+    """Keep documents that are mostly written in one language that the labelled documents know.
+
+    If no document has a label, all that hold a letter are kept."""
+    if docs.where("lang is not null").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, learn_languages(docs))
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE)).select(docs.columns)
 

@@ -92,3 +92,8 @@ def test_pipeline_drops_what_its_stages_find(spark, tmp_path):
 
 def test_pipeline_of_no_documents(spark, tmp_path):
     assert _run_pipeline(spark, tmp_path, _documents(spark).limit(0)) == []
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, LINE, None), (2, " 12 ", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
