@@ -24,7 +24,7 @@ _GAP = r"[^\w\n]{0,6}"  # punctuation that may stand between the groups of a num
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = re.compile(r"(?P<email>[\w%+-][\w.%+-]*@[\w-]+(?:\.[\w-]+)+)")
 NUMBERS = re.compile(
-    rf"(?P<phone>(?:\+\d{{1,3}}{_GAP})?\(\d{{3}}\){_GAP}\d{{3}}[ .-]?\d{{4}}(?!\d)|\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{3,5}}(?!\d)|(?<![\w.-])\d{{3}}[.-]\d{{3}}[.-]\d{{4}}(?![\w-]))"
+    rf"(?P<phone>(?:\+\d{{1,3}}{_GAP})?\(\d{{3}}\){_GAP}\d{{3}}[ .-]?\d{{4}}(?!\d)|\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{3,5}}(?!\d)|(?<![\w.-])\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}(?![\w-]))"
     rf"|(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"
     r"|(?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"

@@ -121,6 +121,10 @@ def test_all_forms_of_a_name_are_replaced_alike(spark):
     assert found[2].split()[0].endswith(".com")
 
 
+def test_phone_numbers_with_spaces_are_found():
+    assert surrogates.NUMBERS.search("call 743 555 3824 now")["phone"] == "743 555 3824"  # made up
+
+
 def test_upper_case_keys_are_replaced():
     secret = "9F33A8EC" * 5  # made up
     assert surrogates.NUMBERS.search(f'TOKEN = "{secret}"')["secret"] == secret
