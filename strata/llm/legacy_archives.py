@@ -32,8 +32,6 @@ content_type string, head binary, payload binary, payload_sha1 string"""
 WARC_SCHEMA = RECORD_SCHEMA + ", refers_to string"
 # Payloads of fewer bytes are always stored whole.
 REVISIT_BYTES = 1_000
-# About how many bytes of payload one written archive holds.
-ARCHIVE_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -186,20 +184,18 @@ def _packed(record: bytes) -> bytes:
     return (packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0))[:-1]
 
 
-def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+def write_warc(records: DataFrame, path: str) -> None:
     """Write records as WARC files, each record compressed by itself, as archive readers expect.
 
-    The number of files follows the size of the payloads. Their names end in ``.txt``, as
-    Spark's text writer gives them. The folder must not exist."""
-    total = records.agg(F.sum(F.length("payload"))).first()[0] or 0
+    Each partition of ``records`` becomes one file. Their names end in ``.txt``, as Spark's
+    text writer gives them. The folder must not exist."""
 
     def pack(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_arrays([pa.array([_packed(warc_record(row))], pa.binary())], ["value"])
 
-    spread = records.repartition(total // archive_bytes + 1, "record_id")
-    packed = spread.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
+    packed = records.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
     packed.write.option("lineSep", "\0").text(path)
 
 
