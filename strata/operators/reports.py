@@ -24,7 +24,7 @@ from strata.functions import ratio, rounded_ratio, utc_date
 from strata.operators.once import evaluate_once
 
 
-def _whole_seconds(duration_min: str = "trip_duration_min") -> Column:
+def whole_seconds(duration_min: str = "trip_duration_min") -> Column:
     """Whole seconds of a duration in minutes; durations come from whole seconds."""
     return F.round(F.col(duration_min) * F.lit(60.0)).cast("long")
 
@@ -69,7 +69,7 @@ def daily_metrics_rounded(
         F.count(_only(v, F.lit(1))).alias("trip_count"),
         F.sum(_only(v, F.col("total_amount").cast("long"))).alias("total_revenue"),
         F.sum(_only(v, F.col("trip_distance").cast("long"))).alias("_distance"),
-        F.sum(_only(v, _whole_seconds())).alias("_seconds"),
+        F.sum(_only(v, whole_seconds())).alias("_seconds"),
     )
     n = F.col("trip_count")
     return sums.where(n > 0).select(
@@ -188,7 +188,7 @@ def daily_summary_sums(rows: DataFrame, ts: str = "pickup_ts", valid: str | None
     return rows.groupBy(utc_date(F.col(ts)).alias("trip_date")).agg(
         F.count(clean(F.lit(1))).alias("trip_count"),
         F.sum(clean(F.col("trip_distance"))).alias("_distance"),
-        F.sum(clean(_whole_seconds())).alias("_seconds"),
+        F.sum(clean(whole_seconds())).alias("_seconds"),
         F.sum(clean(F.col("total_amount"))).alias("_revenue"),
     )
 
@@ -227,7 +227,7 @@ def vendor_payment_summary(clean: DataFrame, valid: str | None = None) -> DataFr
         F.count(_only(v, F.lit(1))).alias("trip_count"),
         F.sum(_only(v, F.col("total_amount"))).alias("_revenue"),
         F.sum(_only(v, F.col("trip_distance"))).alias("_distance"),
-        F.sum(_only(v, _whole_seconds())).alias("_seconds"),
+        F.sum(_only(v, whole_seconds())).alias("_seconds"),
     )
     n = F.col("trip_count")
     return sums.where(n > 0).select(
@@ -321,6 +321,11 @@ def quality_by_source(
     ).orderBy(source)
 
 
+def record_fingerprint(record_columns) -> Column:
+    """SHA-256 of a record's text columns, NULL kept apart from any text."""
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(f"`{c}`") for c in record_columns])), 256))
+
+
 def record_copies(rows: DataFrame, record_columns, source: str = "source_file") -> DataFrame:
     """Per delivered file: rows, extra copies of a record within the file, and
     rows whose record was also delivered in another file.
@@ -332,8 +337,7 @@ def record_copies(rows: DataFrame, record_columns, source: str = "source_file")
     one row after the first step. The number of files that hold a record is
     joined back, so a record that occurs in very many files is no hot task.
     """
-    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*[F.col(f"`{c}`") for c in record_columns])), 256))
-    per_file = rows.groupBy(fingerprint.alias("_record"), F.col(source)).agg(F.count(F.lit(1)).alias("_n"))
+    per_file = rows.groupBy(record_fingerprint(record_columns).alias("_record"), F.col(source)).agg(F.count(F.lit(1)).alias("_n"))
     with_files = per_file.join(per_file.groupBy("_record").agg(F.count(F.lit(1)).alias("_files")), "_record")
     return (
         with_files.groupBy(source)

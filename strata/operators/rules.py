@@ -39,11 +39,9 @@ KINDS = (REQUIRE, REJECT)
 DUPLICATE_NAME = "duplicate_name"
 BAD_KIND = "bad_kind"
 BLANK_CONDITION = "blank_condition"
+UNPARSABLE_CONDITION = "unparsable_condition"
 UNKNOWN_COLUMN = "unknown_column"
 NOT_BOOLEAN = "not_boolean"
-UNPARSABLE_CONDITION = "unparsable_condition"
-INVALID_CONDITION = "invalid_condition"
-
 
 
 @dataclass(frozen=True, eq=False)
@@ -132,21 +130,22 @@ def _quiet_analysis_log() -> Iterator[None]:
 def condition_problem(spark: SparkSession, schema: T.StructType, condition: str | Column) -> str | None:
     """Resolve ``condition`` against ``schema`` without reading any data.
 
-    Returns None for a boolean condition, else ``unknown_column``,
-    ``not_boolean``, ``unparsable_condition`` or ``invalid_condition``.
+    Returns None for a condition that gives a boolean for each row, else
+    ``unparsable_condition``, ``unknown_column`` or, for any other reason (another type, an
+    unknown function, an aggregate, a generator), ``not_boolean``.
     """
     probe = spark.createDataFrame([], schema)
-    expr = F.expr(condition) if isinstance(condition, str) else condition
     try:
+        expr = F.expr(condition) if isinstance(condition, str) else condition
         with _quiet_analysis_log():
-            dtype = probe.select(expr.alias("_c")).schema["_c"].dataType
+            dtype = probe.where(expr).select(expr.alias("_c")).schema["_c"].dataType
     except ParseException:
         return UNPARSABLE_CONDITION
     except AnalysisException as e:
         cond = e.getCondition() or ""
         if cond.startswith(("UNRESOLVED_COLUMN", "UNRESOLVED_FIELD", "UNRESOLVED_ATTRIBUTE")):
             return UNKNOWN_COLUMN
-        return INVALID_CONDITION
+        return NOT_BOOLEAN
     return None if isinstance(dtype, T.BooleanType) else NOT_BOOLEAN
 
 

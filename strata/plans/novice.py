@@ -149,8 +149,7 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _SECONDS = "CAST(round(trip_duration_min * 60) AS BIGINT)"
-DAILY_SUMMARY_SQL = f"""
-WITH {q.NOVICE_TAGGED_CTE}
+DAILY_FROM_TAGGED_SQL = f"""
 SELECT CAST(pickup_ts AS DATE) AS trip_date, count(*) AS trip_count,
        CAST(sum(trip_distance) AS DOUBLE) / count(*) AS avg_trip_distance,
        CAST(sum({_SECONDS}) AS DOUBLE) / (60 * count(*)) AS avg_duration_min,
@@ -158,6 +157,7 @@ SELECT CAST(pickup_ts AS DATE) AS trip_date, count(*) AS trip_count,
 FROM novice_tagged WHERE is_valid
 GROUP BY trip_date ORDER BY trip_date
 """
+DAILY_SUMMARY_SQL = f"WITH {q.NOVICE_TAGGED_CTE} {DAILY_FROM_TAGGED_SQL}"
 
 
 def vendor_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

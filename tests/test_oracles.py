@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_matches
 
-from strata.plans import basic, comparisons, conform, deliveries, novice, rulesets, storage
+from strata.plans import basic, comparisons, conform, deliveries, novice, rulesets, storage, traffic
 
 CASES = [
     (conform, "standardize_types"),
@@ -47,6 +47,11 @@ CASES = [
     (storage, "partitioned_write"),
     (storage, "compact_write"),
     (deliveries, "duplicate_deliveries"),
+    (traffic, "pickup_dropoff_flows"),
+    (traffic, "bronze_column_profile"),
+    (traffic, "daily_restatements"),
+    (traffic, "peak_trips_under_way"),
+    (traffic, "revenue_subtotals"),
 ]
 
 

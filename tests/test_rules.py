@@ -95,3 +95,11 @@ def test_column_conditions_work_like_sql(frame):
     as_sql = rules.apply_rules(frame, [Rule("p", "x > 0")])
     as_col = rules.apply_rules(frame, [Rule("p", F.col("x") > 0)])
     assert _by_id(as_sql, "verdict") == _by_id(as_col, "verdict")
+
+
+def test_conditions_that_give_no_boolean_per_row(spark, frame):
+    conditions = {
+        "x > 0": None, "x >": "unparsable_condition", "z > 0": "unknown_column", "x": "not_boolean", "no_such_function(x)": "not_boolean",
+        "max(x) > 0": "not_boolean", "explode(array(true))": "not_boolean", "count(*) over () > 1": "not_boolean",
+    }
+    assert {c: rules.condition_problem(spark, frame.schema, c) for c in conditions} == conditions

@@ -135,3 +135,21 @@ def test_overwrite_twice_keeps_one_copy(spark, tmp_path):
     parquet.overwrite(df, path)
     parquet.overwrite(df, path)
     assert parquet.read_layer(spark, path, DATED).count() == 2
+
+
+def test_fields_are_cut_outside_quotes(spark):
+    records = {
+        "a,b,c": ["a", "b", "c"], ",": [None, None], "": [None], "a,b,": ["a", "b", None], '"",""': [None, None], " 1 , 2 ": [" 1 ", " 2 "],
+        '"x, y",2': ["x, y", "2"], r'"a ""q"" b","c \"d\" e"': ['a "q" b', 'c "d" e'], r'"c:\dir",1': [r"c:\dir", "1"],
+        '"open, b': ["open, b"], 'x"1,2"y,3': ["x1,2y", "3"], "y" * 20_000 + ',"' + 'z""' * 5_000 + '"': ["y" * 20_000, 'z"' * 5_000],
+    }
+    df = spark.createDataFrame([(line,) for line in records], "line string")
+    assert {r.line: r.fields for r in df.select("line", csv.split_fields(df.line).alias("fields")).collect()} == records
+
+
+def test_every_line_that_is_not_empty_is_a_record(spark, tmp_path):
+    _write(tmp_path / "one.csv", "a,b,c\r\n  \r\n\r\na,b,c\r\na,b,c\r\n1,2,3\r\n")
+    _write(tmp_path / "two.csv", "c,A\n3,1\n")
+    df = csv.read_by_header(spark, files.csv_glob(str(tmp_path)), ABC, lineage=None, capture_corrupt=True)
+    rows = sorted(map(tuple, df.collect()), key=repr)
+    assert rows == [("  ", None, None, "  "), ("1", "2", "3", None), ("1", None, "3", None), ("a", "b", "c", None), ("a", "b", "c", None)]
