@@ -12,7 +12,6 @@ import hashlib
 import heapq
 import json
 import os
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -186,18 +185,13 @@ class BytePairCodec:
         return self.table.join(ids).decode("utf-8", "replace")
 
 
-@cache
-def _codec(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
-
-
 def _encoded(docs: DataFrame, path: str, schema: str, columns) -> DataFrame:
     """Map batches of texts with their token ids to result columns. The tokenizer file is a few megabytes."""
     with open(path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encoded(batches):
-        codec = _codec(definition.value)
+        codec = BytePairCodec(definition.value)  # freed with the task, as Spark keeps its Python workers
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_TEXTS):
                 part = batch.slice(start, BLOCK_TEXTS)
