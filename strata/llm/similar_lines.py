@@ -16,7 +16,7 @@ SHINGLE = 6
 # Two lines with a similarity of 0.8 share a band with probability 1 - (1 - 0.8**4)**12 = 0.998.
 BANDS, BAND_ROWS = 12, 4
 # Band keys that one task sorts at a time.
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 500_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 31, BANDS, np.uint32) * np.uint32(2) + np.uint32(1)

@@ -22,13 +22,22 @@ from strata.llm.tables import stored
 PART_ITEMS = 4_000_000
 # Members of a cut cluster that are added to each of its parts, to tie the parts together.
 BRIDGES = 16
-# Up to so many rows, the smaller side of a join is sent to all executors.
-SMALL_ROWS = 1_000_000
+# Up to so many bytes, the smaller side of a join is sent to all executors.
+SMALL_BYTES = 32 << 20
 
 
 def small(df: DataFrame) -> DataFrame:
-    """Mark a stored table for a broadcast join if it is small; else Spark shuffles both sides."""
-    return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df
+    """Mark a stored table for a broadcast join if its values take few bytes; else Spark chooses how to join.
+
+    Arrays count with all their entries and other values as eight bytes or their own length."""
+
+    def size(column: str, kind: str):
+        if kind.startswith("array"):
+            return 8 + 8 * F.greatest(F.size(column), F.lit(0))
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 8 if kind in ("string", "binary") else F.lit(8)
+
+    total = df.agg(F.sum(sum((size(*c) for c in df.dtypes), F.lit(0)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= SMALL_BYTES else df
 
 
 def hashed_sets(rows: Iterator[np.ndarray]) -> pa.Array:
