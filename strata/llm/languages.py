@@ -108,24 +108,25 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) ->
 
     The labels of a text have the highest sum of word scores less ``switch`` for each change (Viterbi).
     All texts advance together, one word at a time, the longest first."""
+    kind = np.min_scalar_type(max(scores.shape[1] - 1, 0))  # labels are few, and one is kept for each word and label
     order = np.argsort(-sizes, kind="stable")
     sizes_down = sizes[order]
     firsts = (np.cumsum(sizes) - sizes)[order]
-    came_from = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    came_from = np.zeros(scores.shape, kind)
+    own = np.arange(scores.shape[1], dtype=kind)
     total = np.zeros((len(sizes), scores.shape[1]), np.float32)
     steps = int(sizes_down[0]) if len(sizes) else 0
     running = np.searchsorted(-sizes_down, -np.arange(steps), "left")  # texts of more than t words
     for t in range(steps):
         n = running[t]
         now, at = total[:n], firsts[:n] + t
-        best = now.argmax(axis=1).astype(np.uint8)
+        best = now.argmax(axis=1).astype(kind)
         changed = now[np.arange(n), best] - np.float32(switch if t else 0)
         stays = now >= changed[:, None]
         came_from[at] = np.where(stays, own, best[:, None])
         total[:n] = np.where(stays, now, changed[:, None]) + scores[at]
-    labels = np.zeros(len(scores), np.uint8)
-    label = total.argmax(axis=1).astype(np.uint8)
+    labels = np.zeros(len(scores), kind)
+    label = total.argmax(axis=1).astype(kind)
     for t in range(steps - 1, -1, -1):
         at = firsts[: running[t]] + t
         labels[at] = label[: running[t]]
