@@ -10,6 +10,7 @@ across the corpus and given the next free one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
@@ -43,16 +44,21 @@ _PARTICLE = "(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|y)"
 NAME = re.compile(rf"\b(?P<title>{_TITLE}(?:\.? {_TITLE})*)(?P<dot>\.? )(?P<name>(?:{_CAPITAL}(?:\.[ -]?| )|{_WORD} |{_PARTICLE} )*{_WORD})")
 # The parts of a name that are replaced: words and initials.
 NAME_PART = re.compile(rf"{_WORD}|(?<!\w){_CAPITAL}(?!\w)")
-# Given names by script and gender, and the two halves of family names by script.
+# Given names by script and gender; a made-up second one tells them apart.
 GIVEN = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Max Noah Oscar Paul".split(),
     ("latin", "f"): "Anna Bella Clara Diana Emma Flora Greta Helen Irene Julia Klara Laura Maria Nora Olga Paula".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Марк Олег Павел".split(),
     ("cyrillic", "f"): "Анна Вера Галина Дарья Елена Жанна Ирина Кира Лариса Мария Нина Ольга".split(),
 }
-FAMILY = {
-    "latin": ("Al Bern Corn Dal Ell Fair Gold Hart Kings Lind Mont North Rose Sand West Win".split(), "berg by dale er ford ham ley man mer more son stein ton well wick wood".split()),
-    "cyrillic": ("Бел Волк Гор Дуб Зим Лес Мор Нов Пол Род Сад Сок".split(), "аненко енко ин ский ов овский ук юк".split()),
+# What family names end in, and the letters of the syllables that names are made up from, by script.
+ENDINGS = {
+    "latin": "berg by dale er ford ham ley man mer more son stein ton well wick wood".split(),
+    "cyrillic": "аненко енко ин ский ов овский ук юк".split(),
+}
+SYLLABLES = {
+    "latin": [c + v for c in "bdfghjklmnprstvw" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрст" for v in "аеиоу"],
 }
 # Letters that stand for each other in an address, by their position.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþß", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
@@ -126,19 +132,27 @@ def surrogate(kind: str, original: str, key: bytes) -> str:
 def name_surrogate(name: str, kind: str, key: bytes, attempt: int = 0) -> str:
     """Another family name, or given name of the gender ``kind``, in the same script; each attempt gives another one.
 
-    From the fourth attempt on it gets longer, so that there is always a free name."""
+    No part of it is the original. Its form is the same for every corpus: family names have some
+    700 million values, given names 8 million for each gender."""
     script = "cyrillic" if re.search("[а-яё]", name.lower()) else "latin"
     draw = int.from_bytes(blake2b(f"{kind}:{name.lower()}:{attempt}".encode(), key=key, digest_size=32).digest(), "big")
-    more = max(0, attempt - 2)
-    if kind == "family":
-        choices = [FAMILY[script][0]] * (more + 1) + [FAMILY[script][1]]
-    else:
-        choices = [GIVEN[script, kind] if kind else GIVEN[script, "m"] + GIVEN[script, "f"]] * (more + 1)
-    parts = []
-    for own in choices:
-        draw, i = divmod(draw, len(own))
-        parts.append(own[i])
-    return "".join(parts).capitalize() if kind == "family" else "-".join(parts)
+
+    def pick(choices: list[str]) -> str:
+        nonlocal draw
+        draw, i = divmod(draw, len(choices))
+        return choices[i]
+
+    syllables = SYLLABLES[script]
+    while True:
+        if kind == "family":
+            new = "".join(pick(syllables) for _ in range(4)) + pick(ENDINGS[script])
+            first = ""
+        else:
+            own = GIVEN[script, kind] if kind else GIVEN[script, "m"] + GIVEN[script, "f"]
+            first = pick([x for x in own if x.lower() != name.lower()]) + "-"
+            new = "".join(pick(syllables) for _ in range(3))
+        if new != name.lower():
+            return first + new.capitalize()
 
 
 def _gender(title: str) -> str:
@@ -158,42 +172,57 @@ def name_parts(text: str) -> dict[str, str]:
     return given | family
 
 
+def _role(kind: str) -> str:
+    return "family" if kind == "family" else "given"
+
+
 def _names(docs: DataFrame) -> DataFrame:
-    """The distinct words of names after a form of address, with what they are."""
+    """The distinct words of names after a form of address: ``name, role, kind``, and whether several kinds were told.
+
+    ``kind`` is ``family``, or the gender that most texts give a given name, whatever the title in one of them."""
 
     def found(batches):
         for batch in batches:
-            names = {(word.lower(), kind) for t in batch.column("text").to_pylist() if t for word, kind in name_parts(t).items()}
-            name, kind = list(zip(*sorted(names))) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(name, pa.string()), pa.array(kind, pa.string())], ["name", "gender"])
+            seen = Counter((word.lower(), kind) for t in batch.column("text").to_pylist() if t for word, kind in name_parts(t).items())
+            rows = [{"name": name, "role": _role(kind), "kind": kind, "n": n} for (name, kind), n in seen.items()]
+            yield pa.RecordBatch.from_pylist(rows, _NAMES)
+
+    told = docs.select("text").mapInArrow(found, "name string, role string, kind string, n long")
+    votes = [F.sum(F.when(F.col("kind") == gender, F.col("n")).otherwise(0)) for gender in "mf"]
+    gender = F.when(votes[0] > votes[1], "m").when(votes[0] < votes[1], "f").otherwise("")
+    return told.groupBy("name", "role").agg(
+        F.when(F.col("role") == "family", "family").otherwise(gender).alias("kind"), (F.min("kind") != F.max("kind")).alias("mixed")
+    )
+
 
-    return docs.select("text").mapInArrow(found, "name string, gender string").distinct()
+_NAMES = pa.schema([("name", pa.string()), ("role", pa.string()), ("kind", pa.string()), ("n", pa.int64())])
 
 
-def resolve_names(names: DataFrame, key: bytes) -> tuple[int, dict[tuple[str, str], int]]:
-    """The attempt that most names of ``name, gender`` start with, and the later one that each colliding name needs.
+def resolve_names(names: DataFrame, key: bytes) -> dict[tuple[str, str], tuple[str, int]]:
+    """Kind and attempt of the names that need to be told: those with several kinds, and those whose surrogate collides.
 
     Of the names that would share a surrogate the first in order keeps it and the others try again.
-    The more names there are, the longer all surrogates are from the start, so that no more than
-    about 100,000 collide, whatever the size of the corpus."""
+    All other names follow from the text alone. Given names told by different titles are at most as
+    many as a language has; so few of a million names collide that both fit on the driver."""
     waiting = stored(names, "names")
-    start, space, wanted = 0, 256, waiting.count() ** 2 // 200_000
-    while space < wanted:
-        start, space = max(start, 2) + 1, space * 12
-    taken, attempt = None, start
-    later: dict[tuple[str, str], int] = {}
+    taken, attempt = None, 0
+    told: dict[tuple[str, str], tuple[str, int]] = {}
     while not waiting.isEmpty():
-        drawn = F.udf(lambda name, gender, n=attempt: name_surrogate(name, gender, key, n))
-        tried = stored(waiting.withColumn("surrogate", drawn("name", "gender")), "names")
-        winners = tried.groupBy("surrogate").agg(F.min(F.struct("name", "gender")).alias("first"))
+
+        def draw(batches, attempt=attempt):
+            for batch in batches:
+                new = [name_surrogate(n, k, key, attempt) for n, k in zip(batch.column("name").to_pylist(), batch.column("kind").to_pylist())]
+                yield batch.append_column("surrogate", pa.array(new, pa.string()))
+
+        tried = stored(waiting.mapInArrow(draw, "name string, role string, kind string, mixed boolean, surrogate string"), "names")
+        winners = tried.groupBy("surrogate").agg(F.min(F.struct("name", "role", "kind", "mixed")).alias("first"))
         if taken is not None:
             winners = winners.join(taken, "surrogate", "left_anti")
-        won = stored(winners.select("first.name", "first.gender", "surrogate"), "names")
+        won = stored(winners.select("first.*", "surrogate"), "names")
         taken = won.select("surrogate") if taken is None else taken.union(won.select("surrogate"))
-        if attempt > start:
-            later |= {(r.name, r.gender): attempt for r in won.toLocalIterator()}
-        waiting, attempt = stored(waiting.join(won, ["name", "gender"], "left_anti"), "names"), attempt + 1
-    return start, later
+        told |= {(r.name, r.role): (r.kind, attempt) for r in (won if attempt else won.where("mixed")).toLocalIterator()}
+        waiting, attempt = stored(waiting.join(won, ["name", "role"], "left_anti"), "names"), attempt + 1
+    return told
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -205,17 +234,18 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     and different originals of a kind have different ones. A null text stays null and has nothing
     replaced. Rows are neither merged nor dropped; a column named ``replaced`` is replaced."""
     kept = docs.drop("replaced")
-    attempts = docs.sparkSession.sparkContext.broadcast(resolve_names(_names(docs), key))
+    exceptions = docs.sparkSession.sparkContext.broadcast(resolve_names(_names(docs), key))
     known = lru_cache(100_000)
 
     def rewritten(batches):
         once = known(surrogate)
-        start, later = attempts.value
+        told = exceptions.value
 
         def other(word: str, kind: str) -> str:
             if len(word) == 1:
                 return reshape(word, key, "initial") if word.lower() in _ALPHABET else word
-            new = name_surrogate(word.lower(), kind, key, later.get((word.lower(), kind), start))
+            kind, attempt = told.get((word.lower(), _role(kind)), (kind, 0))
+            new = name_surrogate(word.lower(), kind, key, attempt)
             return new.upper() if word.isupper() else new
 
         def names(text: str):
