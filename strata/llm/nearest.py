@@ -15,6 +15,8 @@ from strata.plans.tables import read_table
 
 SHARD_ROWS = 8192
 LEAF_ROWS = 128
+# About how many queries a task answers at a time.
+BLOCK_QUERIES = 1024
 
 
 class KdTree:
@@ -114,6 +116,8 @@ def nearest_vectors(vectors: DataFrame, queries, k: int = 5, scale: int = 256) -
         usable.select("vec_id", whole.alias("vector"), queries.alias("asks"), shard.alias("shard")).dropDuplicates(["vec_id"]), "vectors"
     )
 
+    asked = rows.where("asks").count()
+
     def pack(batches):
         for batch in batches:
             column = batch.column("vector")
@@ -123,7 +127,7 @@ def nearest_vectors(vectors: DataFrame, queries, k: int = 5, scale: int = 256) -
     packed = rows.mapInArrow(pack, "vec_id long, vector binary, asks boolean, shard long")
     shared = packed.select("shard", "vec_id", "vector", F.lit(None).cast("long").alias("known"), F.lit(False).alias("asks"))
     home = packed.where("asks").select("shard", "vec_id", "vector", F.lit(None).cast("long").alias("known"), "asks")
-    first = stored(_searched(shared.union(home), k), "home-scores")
+    first = stored(_searched(shared.union(home), k, asked), "home-scores")
     known = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("known"))
     away = (
         packed.where("asks").join(known, F.col("vec_id") == F.col("query_id"), "left")
@@ -131,13 +135,22 @@ def nearest_vectors(vectors: DataFrame, queries, k: int = 5, scale: int = 256) -
         .where("other <> shard")
         .select(F.col("other").alias("shard"), "vec_id", "vector", "known", "asks")
     )
-    found = first.union(_searched(shared.union(away), k)) if shards > 1 else first
+    found = first.union(_searched(shared.union(away), k, asked)) if shards > 1 else first
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _searched(rows: DataFrame, k: int) -> DataFrame:
+def _in_steps(rows: DataFrame, queries: int) -> DataFrame:
+    """Rows in the order in which a task takes them: the vectors of a shard, then its queries in blocks.
+
+    ``queries`` is the number of all queries. ``step`` numbers the groups that are held at a time."""
+    blocks = -(-queries // BLOCK_QUERIES) or 1
+    block = F.when(F.col("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) + 1).otherwise(0)
+    return rows.withColumn("step", F.col("shard") * (blocks + 1) + block).repartition("shard").sortWithinPartitions("step")
+
+
+def _searched(rows: DataFrame, k: int, queries: int) -> DataFrame:
     """Answers of each shard's tree to the queries that follow its vectors; queries are held a block at a time."""
 
     def searched(batches):
@@ -148,12 +161,9 @@ def _searched(rows: DataFrame, k: int) -> DataFrame:
                 continue
             if tree is None or table["shard"][0] != shard:
                 continue
-            for start in range(0, table.num_rows, 1024):
-                yield _answers(tree, table.slice(start, 1024), k)
+            yield _answers(tree, table, k)
 
-    step = F.col("shard") * 2 + F.col("asks").cast("long")
-    ordered = rows.withColumn("step", step).repartition("shard").sortWithinPartitions("step")
-    return ordered.mapInArrow(searched, "query_id long, vec_id long, score long")
+    return _in_steps(rows, queries).mapInArrow(searched, "query_id long, vec_id long, score long")
 
 
 def _answers(tree: KdTree, block: pa.Table, k: int) -> pa.RecordBatch:
