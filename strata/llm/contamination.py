@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import documents
-from strata.llm.text_arrays import byte_blocks, code_points, letter_tables
+from strata.llm.text_arrays import RangeHash, byte_blocks, code_points, letter_tables
+from strata.llm.text_arrays import runs as stretches
 from strata.plans.tables import read_table
 
 # For items of at least so many letters and digits: characters of a run, and the share of the item's runs that
@@ -28,8 +29,6 @@ BAND = 16
 PART_CHARS = 400
 # Equal runs of a part that are compared, so that a repetitive one does not take long.
 REPEATS = 4
-# Shorter items, in letters and digits, cannot be told from ordinary text.
-LEAST_CHARS = 20
 # Characters of benchmark items that are sent to the executors at a time, and that are compared at a time.
 SLICE_CHARS, GROUP_CHARS = 4_000_000, 100_000
 
@@ -56,6 +55,9 @@ class Items:
     ids: list[int]
     texts: list[str]
     runs: list[Runs]
+    # the texts too short for edits to be told from other words: their places in the list, and their hashes by number of words
+    short: dict[str, list[int]]
+    hashes: dict[int, np.ndarray]
 
 
 def plain_texts(texts: pa.Array):
@@ -122,7 +124,31 @@ def index_items(rows: list[tuple[int, str]]) -> Items:
                     group, chars = {}, 0
         if group:
             runs.append(_index_runs(group, size, share))
-    return Items([i for i, _ in rows], texts, runs)
+    short: dict[str, list[int]] = {}
+    hashes: dict[int, list[int]] = {}
+    for i, text in enumerate(texts):
+        if 0 < len(text) < RUNS[0][0]:
+            if text not in short:
+                points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+                hashes.setdefault(text.count(" ") + 1, []).append(int(RangeHash(points)(np.array([0]), np.array([len(points)]))[0]))
+            short.setdefault(text, []).append(i)
+    return Items([i for i, _ in rows], texts, runs, short, {n: np.array(h, np.uint64) for n, h in hashes.items()})
+
+
+def _whole_words(items: Items, plain: np.ndarray, offsets: np.ndarray):
+    """``row, item, start, end`` of short items, wherever the text has the same words."""
+    if not items.short:
+        return
+    starts, ends = stretches(plain != 32, offsets)
+    row, hashed = np.searchsorted(offsets, starts, "right") - 1, RangeHash(plain)
+    for n, hashes in items.hashes.items():
+        first, last = starts[: len(starts) - n + 1], ends[n - 1 :]
+        if len(last):
+            same_row = row[: len(first)] == row[n - 1 :]
+            for i in np.flatnonzero(same_row & np.isin(hashed(first, last), hashes)):
+                text = plain[first[i] : last[i]].tobytes().decode("utf-32-le")
+                for item in items.short.get(text, ()):
+                    yield int(row[i]), item, int(first[i]), int(last[i])
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -188,8 +214,8 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     edit distance of ``100 - percent`` percent of the item's length; ``start`` and ``end``
     are the code points of the closest part. Whole texts are searched.
 
-    Null and empty texts contain nothing, and items of fewer than 20 letters and digits
-    are not looked for. Repeated rows of ``docs`` are each reported; a null id stays null.
+    Null and empty texts contain nothing, and items without letters and digits are in no text.
+    Items of fewer than 20 letters and digits are found only where the same words stand. Repeated rows of ``docs`` are each reported; a null id stays null.
     Columns besides ``doc_id`` and ``text``, or ``item_id`` and ``text``, are ignored."""
     items = items.select("item_id", "text").where("text is not null")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -247,6 +273,8 @@ def _matches(items: Items, plain: np.ndarray, offsets: np.ndarray, places: np.nd
             if distance <= slack and (distance, low + end) < best.get((row, item), (slack + 1, 0))[:2]:
                 length = closest(pattern[::-1], text[:end][::-1])[1]
                 best[row, item] = distance, int(low + end), int(low + end - length)
+    for row, item, start, end in _whole_words(items, plain, offsets):
+        best.setdefault((row, item), (0, end, start))
     for (row, item), (distance, end, start) in best.items():
         yield row, items.ids[item], distance, int(places[start]), int(places[end - 1]) + 1
 

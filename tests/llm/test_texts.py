@@ -74,6 +74,12 @@ def test_best_path_equals_brute_force():
     assert tuple(languages.best_path(scores, np.array([7]), 2.0)) == max(product(range(3), repeat=7), key=value)
 
 
+def test_more_languages_than_a_byte_can_number():
+    scores = np.full((4, 300), -9, np.float32)
+    scores[[0, 1, 2, 3], [299, 299, 280, 280]] = 0
+    assert languages.best_path(scores, np.array([2, 2]), 2.0).tolist() == [299, 299, 280, 280]
+
+
 def test_benchmark_items_with_edits_are_found(spark):
     words = ["".join(random.choices("aeioustrnl", k=random.randint(2, 8))) for _ in range(500)]
     items = [(i, " ".join(random.choices(words, k=35))) for i in range(20)]
@@ -83,6 +89,14 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Oslo, 1952?"), (2, "oslo 1952"), (3, "yes"), (4, "?!"), (5, "a b")]
+    texts = ["In OSLO - 1952 it was", "oslo 19523", "yesterday; yes.", "a", "b", "x a b", None]
+    found = contamination.find_items(_rows(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    places = {(r.doc_id, r.item_id): (texts[r.doc_id][r.start : r.end], r.distance) for r in found}
+    assert places == {(0, 1): ("OSLO - 1952", 0), (0, 2): ("OSLO - 1952", 0), (2, 3): ("yes", 0), (5, 5): ("a b", 0)}
+
+
 def _edited(text, share):
     """Made-up damage: characters replaced, inserted and deleted at random places."""
     letters = list(text)
@@ -121,6 +135,42 @@ def test_all_forms_of_a_name_are_replaced_alike(spark):
     assert found[2].split()[0].endswith(".com")
 
 
+def test_no_name_is_its_own_surrogate():
+    for key in range(60):
+        for kind in ("m", "f", "", "family"):
+            new = surrogates.name_surrogate("jonas", kind, str(key).encode())
+            assert "jonas" not in new.lower().split("-") and new == surrogates.name_surrogate("jonas", kind, str(key).encode())
+
+
+def test_a_given_name_has_one_surrogate_whatever_the_title(spark):
+    # made-up people
+    texts = ["Mr John Smith", "Dr John Smith", "Mr John Miller", "Mrs John Smith"]
+    found = [r.text.split()[1] for r in surrogates.replace_personal_data(_rows(spark, texts), b"key").orderBy("doc_id").collect()]
+    assert len(set(found)) == 1 and found[0].split("-")[0] in surrogates.GIVEN["latin", "m"]
+
+
+def test_surrogates_do_not_depend_on_the_number_of_names(spark, monkeypatch):
+    def one(texts):
+        return surrogates.replace_personal_data(_rows(spark, texts), b"key").where("doc_id = 0").first().text
+
+    crowd = ["Mr Smith"] + [f"Mr Q{a}{b}{c}" for a in "abcdefghij" for b in "abcdefghij" for c in "abcdefghijklmno"]  # made up
+    assert one(["Mr Smith"]) == one(crowd)
+
+
+def test_colliding_names_get_different_surrogates(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba"])
+    names = [(f"name{i}", "family", "family", False) for i in range(12)]
+    rows = spark.createDataFrame(names, "name string, role string, kind string, mixed boolean")
+    told = {}
+    monkeypatch.setattr(surrogates, "stored", lambda df, label: spark.createDataFrame(df.toPandas(), df.schema) if df.count() else df.limit(0))
+    # tasks run in processes of their own, so the few free names are drawn here
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda df, f, schema: spark.createDataFrame(
+        [tuple(r.values()) for b in f(df.toArrow().to_batches()) for r in b.to_pylist()], schema))
+    told = surrogates.resolve_names(rows, b"key")
+    final = {surrogates.name_surrogate(n, *told.get((n, role), (kind, 0))[:1], b"key", told.get((n, role), (kind, 0))[1]) for n, role, kind, _ in names}
+    assert len(final) == len(names)
+
+
 def test_phone_numbers_with_spaces_are_found():
     assert surrogates.NUMBERS.search("call 743 555 3824 now")["phone"] == "743 555 3824"  # made up
 
@@ -140,6 +190,14 @@ def test_shards_hold_equal_bytes(spark):
     assert all(sorted(x) == list(range(len(x))) for _, x in found.groupby("shard")["slot"])
 
 
+def test_a_task_holds_one_block_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 50)
+    rows = spark.range(2000).select(F.col("id").alias("vec_id"), (F.col("id") % 2).alias("shard"), (F.col("id") % 4 > 1).alias("asks"))
+    steps = nearest._in_steps(rows, 1000).groupBy("step").agg(F.count("*").alias("n"), F.max("asks").alias("asks"), F.min("asks").alias("all_ask"))
+    found = steps.collect()
+    assert max(r.n for r in found if r.asks) <= 2 * 50 and all(r.asks == r.all_ask for r in found)
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 8)
