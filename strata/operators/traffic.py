@@ -6,6 +6,7 @@ an aggregation in each task, so that a busy day or area never meets in one task
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ PLACE_SKETCH = 13
 FARE_SKETCH = 800
 
 _DAY = SECONDS_PER_DAY * 1_000_000
+_HOUR = _DAY // 24
 # Parts of a day whose moments are put in order together.
 _SLICE = 60 * 1_000_000
 
@@ -151,3 +153,53 @@ def column_profile(raw: DataFrame, typed: dict[str, Column]) -> DataFrame:
         F.coalesce(-top["n"], F.lit(0)).alias("top_count"),
         total(held & F.col("gone")).alias("lost_count"),
     )
+
+
+def publish_groups(groups: DataFrame, levels: list[list[str]], smallest: int) -> DataFrame:
+    """Counted groups of trips such that each published one covers at least ``smallest`` trips.
+
+    ``groups`` has the columns of the first level, ``trip_count`` and ``revenue``. ``levels`` names
+    the grouping columns from fine to coarse, each level a part of the one before. Groups that are
+    too small are put together at the next level; what is too small at the last one is withheld.
+    Columns that a level does not group by are NULL."""
+    published = []
+    for number, keys in enumerate(levels, 1):
+        groups = groups.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"), F.sum("revenue").alias("revenue"))
+        shown = groups.where(F.col("trip_count") >= smallest).withColumn("revenue", F.col("revenue").cast("double"))
+        published.append(shown.select(F.lit(number).alias("level"), *keys, "trip_count", F.col("revenue").alias("total_revenue")))
+        groups = groups.where(F.col("trip_count") < smallest)
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), published)
+    return together.select("level", *levels[0], "trip_count", "total_revenue")
+
+
+def hourly_forecast(clean: DataFrame, first_date: dt.date, weeks: int = 4) -> DataFrame:
+    """Expected trips for each hour of the week from ``first_date`` on, beside those that came.
+
+    A day is expected to have the median number of trips of its weekday in the ``weeks`` before,
+    spread over its hours as in those weeks. Days busier than their weekday's median count only as
+    much as the median day, so that a single event changes neither. Trips are counted per hour
+    first; the rest works on the hours of these few weeks, whatever the number of trips."""
+    start = (first_date - dt.date(1970, 1, 1)).days * 24
+    counts = clean.groupBy(F.floor(F.unix_micros("pickup_ts") / _HOUR).alias("hour")).agg(F.count("*").alias("n"))
+    hours = clean.sparkSession.range(start - weeks * 168, start + 168, numPartitions=1).withColumnRenamed("id", "hour")
+    hours = hours.join(counts, "hour", "left").select(
+        "hour", F.coalesce("n", F.lit(0)).alias("n"), F.floor(F.col("hour") / 24).alias("day"), (F.col("hour") % 24).alias("clock")
+    ).withColumn("weekday", F.col("day") % 7)
+    past = F.col("hour") < start
+    only_past = lambda value: F.when(past, value)
+    share = F.sum(only_past(F.col("n") * F.col("weight")))
+    return (
+        hours.withColumn("day_total", F.sum("n").over(Window.partitionBy("day")))
+        .withColumn("typical", F.median(only_past(F.col("day_total"))).over(Window.partitionBy("weekday")))
+        .withColumn("weight", F.least(F.lit(1.0), F.col("typical") / F.greatest("day_total", F.lit(1))))
+        .withColumn("share", F.try_divide(share.over(Window.partitionBy("clock")), share.over(Window.partitionBy())))
+        .withColumn("week_before_count", F.lag("n").over(Window.partitionBy("weekday", "clock").orderBy("day")))
+        .where(~past)
+        .select(
+            F.timestamp_seconds(F.col("hour") * 3600).alias("pickup_hour"),
+            F.coalesce(F.col("typical") * F.col("share"), F.lit(0.0)).alias("forecast_count"),
+            F.col("n").alias("actual_count"),
+            "week_before_count",
+        )
+        .sort("pickup_hour")
+    )

@@ -8,11 +8,15 @@ appended there, and the daily summary is renewed for the dates whose figures cha
 
 Every step does only what is still missing. A load that failed half-way is completed by
 running it again, and delivering a file again changes nothing.
+
+A delivery loaded under a name can be taken back: the tables then hold what a load of all
+other deliveries would have left.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +33,18 @@ from strata.sources import parquet
 
 TRIP_DATE = "trip_date"
 RECORD_ID = "record_id"
+DELIVERY = "delivery"
 _AUDIT = ("invalid_reasons", "is_valid")
 
 
 def table_paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("incoming", "clean", "quarantine", "daily")}
+    return {name: f"{root}/{name}" for name in ("incoming", "clean", "quarantine", "daily", "brought", "outgoing")}
+
+
+def _delivery_key(name: str) -> str:
+    """A delivery's directory in the table of what each one brought; any name makes a safe one."""
+    return sha256(name.encode()).hexdigest()
 
 
 def _tagged(records: DataFrame) -> DataFrame:
@@ -50,48 +60,63 @@ def stored_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     clean = T.StructType([f for f in tagged if f.name not in _AUDIT])
     daily = reports.daily_summary(spark.createDataFrame([], clean)).schema
     last = lambda schema: T.StructType([f for f in schema if f.name != TRIP_DATE] + [schema[TRIP_DATE]])
-    return {"incoming": tagged, "clean": last(clean), "quarantine": last(tagged), "daily": last(daily)}
+    outgoing = T.StructType([tagged[c] for c in (RECORD_ID, "is_valid", TRIP_DATE)])
+    brought = T.StructType([*outgoing, T.StructField(DELIVERY, T.StringType())])
+    tables = {"incoming": tagged, "clean": last(clean), "quarantine": last(tagged), "daily": last(daily)}
+    return tables | {"brought": brought, "outgoing": outgoing}
 
 
-def _on_dates(dates: list) -> Column:
+def on_dates(dates: list) -> Column:
     """Whether a row lies on one of the dates; NULL is the date of trips whose pickup names no time."""
     known = F.col(TRIP_DATE).isin([d for d in dates if d is not None])
     return known | F.col(TRIP_DATE).isNull() if None in dates else known
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, dates: list) -> None:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, dates: list) -> None:
     """Append the rows whose records the table does not hold yet; only partitions of ``dates`` are read."""
-    held = parquet.read_layer(spark, path, schema).where(_on_dates(dates)).select(RECORD_ID)
+    held = parquet.read_layer(spark, path, schema).where(on_dates(dates)).select(RECORD_ID)
     new = rows.join(held, RECORD_ID, "left_anti").select(*schema.fieldNames())
     new.hint("rebalance", TRIP_DATE).write.mode("append").partitionBy(TRIP_DATE).parquet(path)
 
 
-def load_delivery(spark: SparkSession, delivery: DataFrame, root: str) -> None:
+def _note_brought(spark: SparkSession, incoming: DataFrame, root: str, name: str) -> None:
+    """Remember which records came under ``name``; those noted before are not written again."""
+    path, schema = table_paths(root)["brought"], stored_schemas(spark)["brought"]
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(DELIVERY).parquet(path)
+    noted = parquet.read_layer(spark, path, schema).where(F.col(DELIVERY) == _delivery_key(name))
+    new = incoming.join(noted.select(RECORD_ID), RECORD_ID, "left_anti").withColumn(DELIVERY, F.lit(_delivery_key(name)))
+    new.select(*schema.fieldNames()).write.mode("append").partitionBy(DELIVERY).parquet(path)
+
+
+def load_delivery(spark: SparkSession, delivery: DataFrame, root: str, name: str | None = None) -> None:
     """Add the trips of one delivery that are not stored yet to the tables under ``root``.
 
     ``delivery`` holds raw records: the 19 trip columns as text. The tables are made on
-    the first load. Loads into the same tables must run one after another."""
+    the first load. Loads into the same tables must run one after another. ``take_back`` needs
+    the ``name`` of the delivery, and of every other one that may hold the same trips."""
     paths, schemas = table_paths(root), stored_schemas(spark)
-    for name in ("clean", "quarantine", "daily"):
-        empty = spark.createDataFrame([], schemas[name])
-        empty.write.mode("ignore").partitionBy(TRIP_DATE).parquet(paths[name])
+    for table in ("clean", "quarantine", "daily"):
+        empty = spark.createDataFrame([], schemas[table])
+        empty.write.mode("ignore").partitionBy(TRIP_DATE).parquet(paths[table])
 
     parquet.overwrite(_tagged(delivery), paths["incoming"])
     incoming = parquet.read_layer(spark, paths["incoming"], schemas["incoming"])
+    if name is not None:
+        _note_brought(spark, incoming, root, name)
     # one row per calendar date, and one for trips without a pickup time
     days = incoming.groupBy(TRIP_DATE).agg(F.bool_or("is_valid").alias("clean")).collect()
     dates = [d[TRIP_DATE] for d in days]
     clean, quarantine = quality.quarantine_split(incoming, stored=True)
-    _append_new(spark, clean, paths["clean"], schemas["clean"], dates)
-    _append_new(spark, quarantine, paths["quarantine"], schemas["quarantine"], dates)
+    append_new(spark, clean, paths["clean"], schemas["clean"], dates)
+    append_new(spark, quarantine, paths["quarantine"], schemas["quarantine"], dates)
     renew_daily(spark, root, [d[TRIP_DATE] for d in days if d["clean"]])
 
 
 def renew_daily(spark: SparkSession, root: str, dates: list) -> None:
     """Bring the daily summary of ``dates`` up to date with the clean table; unchanged dates are not written."""
     paths, schemas = table_paths(root), stored_schemas(spark)
-    clean = parquet.read_layer(spark, paths["clean"], schemas["clean"]).where(_on_dates(dates))
-    before = parquet.read_layer(spark, paths["daily"], schemas["daily"]).where(_on_dates(dates))
+    clean = parquet.read_layer(spark, paths["clean"], schemas["clean"]).where(on_dates(dates))
+    before = parquet.read_layer(spark, paths["daily"], schemas["daily"]).where(on_dates(dates))
     changed = reports.daily_summary(clean).select(*schemas["daily"].fieldNames()).exceptAll(before)
     (
         changed.repartition(TRIP_DATE)
@@ -102,24 +127,71 @@ def renew_daily(spark: SparkSession, root: str, dates: list) -> None:
     )
 
 
+def take_back(spark: SparkSession, name: str, root: str) -> None:
+    """Remove the trips that only the delivery ``name`` brought, and renew the dates that lose clean trips.
+
+    The note of what it brought goes last, so that a run that failed is completed by running it
+    again. A delivery taken back before, or never loaded, changes nothing."""
+    paths, schemas = table_paths(root), stored_schemas(spark)
+    brought = parquet.read_layer(spark, paths["brought"], schemas["brought"])
+    own = F.col(DELIVERY) == _delivery_key(name)
+    dates = [r[0] for r in brought.where(own).select(TRIP_DATE).distinct().collect()]
+    if not dates:
+        return
+    others = brought.where(~own & on_dates(dates)).select(RECORD_ID)
+    parquet.overwrite(brought.where(own).drop(DELIVERY).join(others, RECORD_ID, "left_anti"), paths["outgoing"])
+    outgoing = parquet.read_layer(spark, paths["outgoing"], schemas["outgoing"])
+    touched = outgoing.select(TRIP_DATE, "is_valid").distinct().collect()
+
+    for table, valid in (("clean", True), ("quarantine", False)):
+        dates = [r[TRIP_DATE] for r in touched if r["is_valid"] == valid]
+        if not dates:
+            continue
+        stored = parquet.read_layer(spark, paths[table], schemas[table]).where(on_dates(dates))
+        kept = stored.join(outgoing.select(RECORD_ID), RECORD_ID, "left_anti")
+        emptied = parquet.replace_partitions(kept, paths[table], schemas[table], TRIP_DATE, dates)
+        if valid:
+            renew_daily(spark, root, dates)
+            for date in emptied:
+                parquet.empty_partition(spark, paths["daily"], schemas["daily"], TRIP_DATE, date)
+    parquet.empty_partition(spark, paths["brought"], schemas["brought"], DELIVERY, _delivery_key(name))
+
+
 def stored_daily(spark: SparkSession, root: str) -> DataFrame:
     """The stored daily summary, in order of the dates."""
     daily = parquet.read_layer(spark, table_paths(root)["daily"], stored_schemas(spark)["daily"])
     return reports.small_ordered(daily.select(TRIP_DATE, *[c for c in daily.columns if c != TRIP_DATE]), TRIP_DATE)
 
 
-def incremental_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily summary after all delivered files of ``taxi_trips`` were loaded, one after another."""
+def _load_all(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
+    """Load the files of ``taxi_trips`` one after another; the folder of the tables and the names in order."""
     trips, root = taxi_trips(spark, tables_dir), work_dir(spark, "deliveries")
     names = [r[SOURCE_FILE] for r in trips.select(SOURCE_FILE).distinct().orderBy(SOURCE_FILE).collect()]
     for name in names:
-        load_delivery(spark, trips.where(F.col(SOURCE_FILE) == name), root)
+        load_delivery(spark, trips.where(F.col(SOURCE_FILE) == name), root, name)
+    return root, names
+
+
+def incremental_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary after all delivered files of ``taxi_trips`` were loaded, one after another."""
+    root, _ = _load_all(spark, tables_dir)
     return stored_daily(spark, root)
 
 
-_RECORD = ", ".join(f'"{c}"' for c in TRIP_COLUMNS)
 INCREMENTAL_DELIVERY_LOAD_SQL = f"""
-WITH taxi_trips AS (SELECT DISTINCT {_RECORD}, '' AS source_file FROM main.taxi_trips),
+WITH {q.DISTINCT_TRIPS_CTE},
 {q.NOVICE_TAGGED_CTE}
 {DAILY_FROM_TAGGED_SQL}
 """
+
+
+def delivery_rollback(spark: SparkSession, tables_dir: str, source_file: str | None = None) -> DataFrame:
+    """The daily summary after all files were loaded and one, by default the first by name, was taken back."""
+    root, names = _load_all(spark, tables_dir)
+    for name in [source_file] if source_file is not None else names[:1]:
+        take_back(spark, name, root)
+    return stored_daily(spark, root)
+
+
+_OTHER_FILES = "main.taxi_trips WHERE source_file <> (SELECT min(source_file) FROM main.taxi_trips)"
+DELIVERY_ROLLBACK_SQL = INCREMENTAL_DELIVERY_LOAD_SQL.replace("main.taxi_trips", _OTHER_FILES, 1)

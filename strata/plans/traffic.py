@@ -5,12 +5,15 @@ The clean trips are those that pass all rules of the quarantine split; repeated
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import exact_cents, exact_double, exact_int, parse_lenient, utc_date
 from strata.functions.areas import map_area
 from strata.operators import quality, traffic
+from strata.operators.reports import record_fingerprint
 from strata.plans import trip_sql as q
 from strata.plans.tables import taxi_trips, work_dir
 from strata.schema import CODE_COLUMNS, COORDINATE_COLUMNS, DISTANCE_COLUMN, DROPOFF_TEXT, MONEY_COLUMNS, PICKUP_TEXT, SOURCE_FILE, TRIP_COLUMNS
@@ -20,6 +23,10 @@ AREAS = ("pickup_area_lon", "pickup_area_lat", "dropoff_area_lon", "dropoff_area
 # A place is a position to three decimals, about 100 metres.
 PLACE_PLACES = 3
 RANGE_DAYS = 7
+SMALLEST_GROUP = 10
+# What published trips are grouped by, from fine to coarse.
+RELEASE_LEVELS = [["trip_date", "pickup_hour", *AREAS], ["trip_date", *AREAS], ["trip_date", *AREAS[:2]], ["trip_date"]]
+FORECAST_FROM = dt.date(2016, 3, 25)
 
 
 def with_areas(raw: DataFrame, places: int = 2) -> DataFrame:
@@ -144,3 +151,41 @@ def date_range_estimates(spark: SparkSession, tables_dir: str, days: int = RANGE
     path = work_dir(spark, "day-sketches")
     parquet.overwrite(traffic.day_sketches(clean, F.when(F.col(AREAS[0]).isNotNull(), place)), path)
     return traffic.range_estimates(spark.read.parquet(path), days)
+
+
+def public_trip_release(spark: SparkSession, tables_dir: str, smallest: int = SMALLEST_GROUP) -> DataFrame:
+    """Trip figures fit for publication: no row covers fewer than ``smallest`` different trips.
+
+    Rare hours and places are made coarser first: without the hour, then without the drop-off
+    area, then the date alone. A record delivered several times is one trip, so that copies
+    cannot lift a single journey over the limit."""
+    raw = with_areas(taxi_trips(spark, tables_dir)).withColumn("record_id", record_fingerprint(TRIP_COLUMNS))
+    trips = clean_trips(raw, "pickup_ts", "total_amount", carry=(*AREAS, "record_id")).dropDuplicates(["record_id"])
+    seconds = F.floor(F.unix_micros("pickup_ts") / 1_000_000)
+    hour = F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("int")
+    groups = trips.groupBy(utc_date("pickup_ts").alias("trip_date"), hour.alias("pickup_hour"), *AREAS).agg(
+        F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue")
+    )
+    path = work_dir(spark, "trip-groups")  # each level reads them again
+    parquet.overwrite(groups, path)
+    return traffic.publish_groups(spark.read.parquet(path), RELEASE_LEVELS, smallest)
+
+
+def _levels_sql() -> str:
+    steps, shown, source = [], [], "located"
+    for number, keys in enumerate(RELEASE_LEVELS, 1):
+        counts = "count(*) AS n, sum(total_amount) AS revenue" if number == 1 else "sum(n) AS n, sum(revenue) AS revenue"
+        named = {"trip_date": "CAST(pickup_ts AS DATE) AS trip_date", "pickup_hour": "hour(pickup_ts) AS pickup_hour"} if number == 1 else {}
+        steps.append(f"level{number} AS (SELECT {', '.join(named.get(k, k) for k in keys)}, {counts} FROM {source} GROUP BY ALL)")
+        columns = ", ".join(k if k in keys else f"NULL AS {k}" for k in RELEASE_LEVELS[0])
+        shown.append(f"SELECT {number} AS level, {columns}, n AS trip_count, CAST(revenue AS DOUBLE) AS total_revenue FROM level{number} WHERE n >= {SMALLEST_GROUP}")
+        source = f"level{number} WHERE n < {SMALLEST_GROUP}"
+    return ",\n".join(steps) + "\n" + "\nUNION ALL ".join(shown)
+
+
+PUBLIC_TRIP_RELEASE_SQL = f"{_LOCATED_SQL.replace('WITH ', f'WITH {q.DISTINCT_TRIPS_CTE}, ', 1)},\n{_levels_sql()}"
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str, first_date: dt.date = FORECAST_FROM) -> DataFrame:
+    """Trips expected in each hour of the week from ``first_date`` on, learned from earlier ones, and those that came."""
+    return traffic.hourly_forecast(clean_trips(taxi_trips(spark, tables_dir), "pickup_ts"), first_date)

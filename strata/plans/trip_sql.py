@@ -111,6 +111,9 @@ _BASIC_FIRST = " ".join(f"WHEN NOT {r.name} THEN '{r.code}'" for r in BASIC_RULE
 _BASIC_VERDICT = " AND ".join(r.name for r in BASIC_RULES)
 _TRIP_LIST = ", ".join(_quoted(c) for c in TRIP_COLUMNS)
 
+# Goes first in a WITH clause: the statements after it see each different record once.
+DISTINCT_TRIPS_CTE = f"taxi_trips AS (SELECT DISTINCT {_TRIP_LIST}, '' AS source_file FROM main.taxi_trips)"
+
 # Basic investigation table (31 columns) over taxi_trips, the delivered file
 # name standing in as the row's lineage.
 BASIC_TAGGED_CTE = f"""

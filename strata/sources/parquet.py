@@ -58,6 +58,32 @@ def overwrite_one_file_per_key(df: DataFrame, path: str, key: str) -> None:
     )
 
 
+def replace_partitions(rows: DataFrame, path: str, schema: T.StructType, key: str, values: list) -> list:
+    """Let ``rows`` take the place of all rows stored for ``values`` of ``key``; the other directories stay.
+
+    ``rows`` may be read from the table itself. Returned are the values that ``rows`` holds
+    nothing of; their directories are left without rows."""
+    held = {r[0] for r in rows.select(key).distinct().collect()}
+    (
+        rows.select(*schema.fieldNames())
+        .hint("rebalance", key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(path)
+    )
+    emptied = [v for v in values if v not in held]
+    for value in emptied:
+        empty_partition(rows.sparkSession, path, schema, key, value)
+    return emptied
+
+
+def empty_partition(spark: SparkSession, path: str, schema: T.StructType, key: str, value) -> None:
+    """Leave the directory of one date or plain name without rows."""
+    none = spark.createDataFrame([], T.StructType([f for f in schema if f.name != key]))
+    overwrite(none, f"{path}/{key}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
+
+
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored layer with the schema it was written with.
 

@@ -82,3 +82,39 @@ def test_other_dates_stay_untouched_and_a_failed_load_is_completed(spark, odd_ta
 def test_an_empty_delivery_is_fine(spark, odd_tables, tmp_path):
     incremental.load_delivery(spark, taxi_trips(spark, odd_tables).limit(0), str(tmp_path))
     assert incremental.stored_daily(spark, str(tmp_path)).collect() == []
+
+
+def test_a_delivery_can_be_taken_back(spark, odd_tables, tmp_path):
+    deliveries = _deliveries(spark, odd_tables)
+    first, *others = deliveries
+    for name in others:
+        incremental.load_delivery(spark, deliveries[name], str(tmp_path), name)
+    without = _tables(spark, str(tmp_path))
+    incremental.load_delivery(spark, deliveries[first], str(tmp_path), first)
+    complete, before = _tables(spark, str(tmp_path)), _files(tmp_path, "clean")
+    incremental.take_back(spark, "never-delivered.csv", str(tmp_path))
+    assert _files(tmp_path, "clean") == before
+
+    incremental.take_back(spark, first, str(tmp_path))
+    assert _tables(spark, str(tmp_path)) == without != complete
+    lost = {row[-1] for row in complete["clean"].keys() - without["clean"].keys()}
+    after = _files(tmp_path, "clean")
+    assert {p.parent.name.split("=")[1] for p in before.keys() - after.keys()} == lost
+    incremental.take_back(spark, first, str(tmp_path))
+    assert _files(tmp_path, "clean") == after
+
+    incremental.load_delivery(spark, deliveries[first], str(tmp_path), first)
+    assert _tables(spark, str(tmp_path)) == complete
+
+
+def test_taking_back_is_completed_after_a_failure(spark, odd_tables, tmp_path, monkeypatch):
+    deliveries = _deliveries(spark, odd_tables)
+    for name, delivery in deliveries.items():
+        incremental.load_delivery(spark, delivery, str(tmp_path), name)
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental, "renew_daily", lambda *args: 1 / 0)  # stops after trips were removed
+        with pytest.raises(ZeroDivisionError):
+            incremental.take_back(spark, min(deliveries), str(tmp_path))
+    for name in deliveries:
+        incremental.take_back(spark, name, str(tmp_path))
+    assert not any(_tables(spark, str(tmp_path)).values())

@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_matches
 
-from strata.plans import basic, comparisons, conform, deliveries, novice, rulesets, storage, traffic
+from strata.plans import basic, comparisons, conform, deliveries, incremental, novice, quarantine, rulesets, storage, traffic
 
 CASES = [
     (conform, "standardize_types"),
@@ -48,6 +48,9 @@ CASES = [
     (storage, "compact_write"),
     (deliveries, "duplicate_deliveries"),
     (traffic, "pickup_dropoff_flows"),
+    (traffic, "public_trip_release"),
+    (incremental, "delivery_rollback"),
+    (quarantine, "quarantine_release"),
     (traffic, "bronze_column_profile"),
     (traffic, "daily_restatements"),
     (traffic, "peak_trips_under_way"),

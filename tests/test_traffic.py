@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.areas import map_area
 from strata.operators import traffic
+from strata.plans import traffic as reports
 from strata.plans.traffic import clean_trips, date_range_estimates, with_areas
 from strata.plans.tables import taxi_trips
 
@@ -68,3 +69,36 @@ def test_exact_medians(spark):
     df = spark.createDataFrame(rows, "area string, trip_duration_min double, total_amount int")
     found = {r.area: r.median_duration_min for r in traffic.area_flows(df, ["area"]).collect()}
     assert found == {k: pytest.approx(statistics.median(s) / 60) for k, s in seconds.items()}
+
+
+def test_small_groups_are_made_coarser_or_withheld(spark):
+    groups = spark.createDataFrame(
+        [("a", 1, 3, 1.0), ("a", 2, 2, 1.0), ("a", None, 7, 1.0), ("b", 1, 4, 1.0), ("c", 1, 5, 1.0), (None, 1, 1, 1.0)],
+        "place string, hour int, trip_count long, revenue double",
+    )
+    shown = traffic.publish_groups(groups, [["place", "hour"], ["place"], []], 5).collect()
+    assert sorted(map(tuple, shown), key=str) == [(1, "a", None, 7, 1.0), (1, "c", 1, 5, 1.0), (2, "a", None, 5, 2.0), (3, None, None, 5, 2.0)]
+
+
+def test_repeated_records_do_not_lift_a_trip_over_the_limit(spark, odd_tables, tmp_path):
+    trips = taxi_trips(spark, odd_tables)
+    again = trips.union(trips.withColumn("source_file", F.lit("made up for the test.csv")))
+    again.write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    once, twice = (sorted(map(str, reports.public_trip_release(spark, t).collect())) for t in (odd_tables, str(tmp_path)))
+    assert once == twice
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_is_better_than_the_week_before(spark, data_root, size):
+    hours = reports.hourly_demand_forecast(spark, f"{data_root}/{size}").collect()
+    assert [h.pickup_hour for h in hours] == [dt.datetime(2016, 3, 25) + dt.timedelta(hours=i) for i in range(168)]
+    error = lambda name: sum(abs(h[name] - h.actual_count) for h in hours)
+    assert error("forecast_count") <= 0.9 * error("week_before_count")
+
+
+def test_forecast_is_learned_from_earlier_trips_alone(spark, odd_tables):
+    clean = clean_trips(taxi_trips(spark, odd_tables), "pickup_ts")
+    first = reports.FORECAST_FROM
+    forecast = lambda trips: [round(h.forecast_count, 9) for h in traffic.hourly_forecast(trips, first).collect()]
+    assert forecast(clean) == forecast(clean.where(F.col("pickup_ts") < F.lit("2016-03-25").cast("timestamp")))
+    assert forecast(clean.limit(0)) == [0] * 168
