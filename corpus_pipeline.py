@@ -7,6 +7,8 @@ stage, so a failed run can be followed stage by stage and no plan grows without
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,25 @@ from strata.llm.languages import identify_languages, learn_languages
 from strata.llm.near_duplicates import find_near_duplicates
 from strata.llm.similar_lines import drop_similar_lines
 from strata.llm.similar_sets import small
-from strata.llm.tables import documents, stored
+from strata.llm.tables import documents, limit_batches, stored
 from strata.plans.tables import read_table
 
 # Share of a document's letters that its main language holds at least.
 MAIN_LANGUAGE = 0.5
 
 
+def _in_small_batches(stage):
+    """Python workers live through all stages, and each keeps the memory of the largest batch it has had."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        limit_batches(spark)
+        return stage(spark, docs, tables_dir)
+
+    return limited
+
+
+@_in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that are mostly written in one language that the labelled documents know.
 
@@ -33,6 +47,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE)).select(docs.columns)
 
 
+@_in_small_batches
 def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and documents that are left without any of their lines out of the corpus."""
     cleaned = drop_similar_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
@@ -41,12 +56,14 @@ def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return cleaned.select(docs.columns)
 
 
+@_in_small_batches
 def unique_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     repeated = find_near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(small(stored(repeated, "repeated-documents")), "doc_id", "left_anti").select(docs.columns)
 
 
+@_in_small_batches
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that contain no benchmark item."""
     found = find_items(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("found")).distinct()
@@ -54,6 +71,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.join(found, docs.doc_id.eqNullSafe(found.found), "left_anti")
 
 
+@_in_small_batches
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each document."""
     return encode_documents(docs, tokenizer_path("byte_bpe_50k.json"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.similar_sets import hashed_sets, link_clusters, small, sorted_groups
-from strata.llm.tables import documents, stored
+from strata.llm.tables import documents, limit_batches, stored
 from strata.llm.text_arrays import byte_blocks, code_points, mix
 
 SHINGLE = 6
@@ -194,4 +194,5 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without repeated and similar lines, and how many it had and lost."""
+    limit_batches(spark)
     return drop_similar_lines(documents(spark, tables_dir)).select("doc_id", "text", "n_lines", "n_dropped")

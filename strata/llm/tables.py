@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.tables import read_table, work_dir
 
+# Texts and sets differ a thousandfold in size, so rows alone do not bound what a Python worker holds.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let this session send at most ``BATCH_BYTES`` to a Python worker at a time; a row is never cut.
+
+    A lower limit that the session already has stays."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", spark.conf.get(BATCH_SETTING).strip().lower()).groups()
+    if not 0 < int(number) * 1024 ** " kmgtp".index(unit or " ") <= BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, f"{BATCH_BYTES}b")
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of ``doc_id, text, lang, source, n_chars``."""

@@ -97,3 +97,27 @@ def test_pipeline_of_no_documents(spark, tmp_path):
 def test_documents_without_any_language_label_are_kept(spark):
     docs = spark.createDataFrame([(1, LINE, None), (2, " 12 ", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_batches_are_limited_by_bytes(spark):
+    from strata.llm.tables import BATCH_BYTES, BATCH_SETTING, limit_batches
+
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        for given, expected in (("64m", BATCH_BYTES), ("-1", BATCH_BYTES), ("1m", 1 << 20), ("4096", 4096)):
+            spark.conf.set(BATCH_SETTING, given)
+            limit_batches(spark)
+            sizes = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text")).mapInArrow(_text_bytes, "n long")
+            assert spark.conf.get(BATCH_SETTING) in (given, f"{expected}b")
+            found = [r.n for r in sizes.collect()]
+            assert sum(found) == 30_000_000 and max(found) <= expected + 10_000
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
+def _text_bytes(batches):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([pc.sum(pc.binary_length(batch.column("text"))).as_py()], pa.int64())], ["n"])
