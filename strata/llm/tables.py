@@ -18,7 +18,7 @@ def limit_batches(spark: SparkSession) -> None:
 
     A lower limit that the session already has stays."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", spark.conf.get(BATCH_SETTING).strip().lower()).groups()
-    if not 0 < int(number) * 1024 ** " kmgtp".index(unit or " ") <= BATCH_BYTES:
+    if not 0 < int(number) * 1024 ** " kmgtp".index(unit) <= BATCH_BYTES:
         spark.conf.set(BATCH_SETTING, f"{BATCH_BYTES}b")
 
 

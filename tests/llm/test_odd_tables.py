@@ -1,10 +1,13 @@
 """Every corpus operator and the pipeline on empty tables, odd rows and columns with clashing names; all rows are made up."""
 
 import corpus_pipeline
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import byte_pair, chats, contamination, languages, near_duplicates, nearest, shards, similar_lines, surrogates, token_counts
+from strata.llm.tables import BATCH_BYTES, BATCH_SETTING, limit_batches
 
 # Names that the operators give to columns of their own.
 NAMES = """a b batch bucket component copies count doc dropped end first found group items key kept line main n n_dropped n_items
@@ -100,24 +103,18 @@ def test_documents_without_any_language_label_are_kept(spark):
 
 
 def test_batches_are_limited_by_bytes(spark):
-    from strata.llm.tables import BATCH_BYTES, BATCH_SETTING, limit_batches
+    def text_bytes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([pc.sum(pc.binary_length(batch.column("text"))).as_py()], pa.int64())], ["n"])
 
     before = spark.conf.get(BATCH_SETTING)
     try:
         for given, expected in (("64m", BATCH_BYTES), ("-1", BATCH_BYTES), ("1m", 1 << 20), ("4096", 4096)):
             spark.conf.set(BATCH_SETTING, given)
             limit_batches(spark)
-            sizes = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text")).mapInArrow(_text_bytes, "n long")
+            sizes = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text")).mapInArrow(text_bytes, "n long")
             assert spark.conf.get(BATCH_SETTING) in (given, f"{expected}b")
             found = [r.n for r in sizes.collect()]
             assert sum(found) == 30_000_000 and max(found) <= expected + 10_000
     finally:
         spark.conf.set(BATCH_SETTING, before)
-
-
-def _text_bytes(batches):
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([pc.sum(pc.binary_length(batch.column("text"))).as_py()], pa.int64())], ["n"])
