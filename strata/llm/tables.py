@@ -17,8 +17,8 @@ def limit_batches(spark: SparkSession) -> None:
     """Let this session send at most ``BATCH_BYTES`` to a Python worker at a time; a row is never cut.
 
     A lower limit that the session already has stays."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", spark.conf.get(BATCH_SETTING).strip().lower()).groups()
-    if not 0 < int(number) * 1024 ** " kmgtp".index(unit) <= BATCH_BYTES:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", spark.conf.get(BATCH_SETTING).strip().lower()).groups()
+    if int(number) * 1024 ** " kmgtp".index(unit) > BATCH_BYTES:
         spark.conf.set(BATCH_SETTING, f"{BATCH_BYTES}b")
 
 

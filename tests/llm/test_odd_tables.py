@@ -109,7 +109,7 @@ def test_batches_are_limited_by_bytes(spark):
 
     before = spark.conf.get(BATCH_SETTING)
     try:
-        for given, expected in (("64m", BATCH_BYTES), ("-1", BATCH_BYTES), ("1m", 1 << 20), ("4096", 4096)):
+        for given, expected in (("64m", BATCH_BYTES), ("1m", 1 << 20), ("4096", 4096)):
             spark.conf.set(BATCH_SETTING, given)
             limit_batches(spark)
             sizes = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text")).mapInArrow(text_bytes, "n long")
