@@ -1,9 +1,11 @@
 """Near duplicates, lines and components against brute force on small made-up rows."""
 
 import random
+import time
 
 from strata.llm import near_duplicates, similar_lines, similar_sets
 from strata.llm.components import connected_components
+from strata.llm.tables import stored
 
 random.seed(4)
 WORDS = [f"w{i}" for i in range(400)]
@@ -57,6 +59,19 @@ def test_clusters_cut_into_parts_lose_no_link(spark):
     _check_documents(spark, 700)
 
 
+def test_stored_tables_leave_no_shuffled_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, env = spark.conf.get(setting), spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    shuffled = lambda: env.blockManager().diskBlockManager().getAllFiles().mkString(" ").count("/shuffle_")
+    held = shuffled()
+    stored(spark.range(1000).repartition(7, "id"), "numbers")
+    for _ in range(50):  # files are removed in the background
+        if shuffled() <= held:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= held and spark.conf.get(setting) == before
+
+
 def test_lines(spark):
     line = "this is a long enough line that occurs again and again in the corpus"
     texts = [f"{line}\nfirst", None, "", f"other\n\n{line}!\nfirst", line, line]
