@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.similar_sets import hashed_sets, link_clusters, small
+from strata.llm.similar_sets import link_clusters, small
 from strata.llm.tables import documents, stored
 from strata.llm.text_arrays import RangeHash, byte_blocks, mix, runs
 
@@ -89,17 +91,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sizes = groups.groupBy("node").agg(F.max("n_shingles").alias("n_items"))
     clusters = stored(clusters.join(sizes, "node"), "clusters")
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
+    def texts_of(nodes: DataFrame) -> DataFrame:
         wanted = small(stored(nodes, "wanted"))
-        texts = docs.join(wanted, docs.doc_id == wanted.node).drop("doc_id")
-
-        def shingled(batches):
-            for batch in batches:
-                yield batch.drop_columns(["text"]).append_column("items", hashed_sets(shingle_sets(batch.column("text"), words)))
-
-        return texts.mapInArrow(shingled, "node long, group long, pivot boolean, items binary")
+        return docs.join(wanted, docs.doc_id == wanted.node).drop("doc_id")
 
-    links = link_clusters(clusters, sets_of, percent)
+    links = link_clusters(clusters, texts_of, partial(shingle_sets, words=words), percent)
     components = connected_components(copies.union(links)).withColumnRenamed("node", "doc_id")
     found = prints.select("doc_id", "n_shingles").join(components, "doc_id", "left")
     component = F.coalesce("component", "doc_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.similar_sets import hashed_sets, link_clusters, small, sorted_groups
+from strata.llm.similar_sets import link_clusters, small, sorted_groups
 from strata.llm.tables import documents, limit_batches, stored
 from strata.llm.text_arrays import byte_blocks, code_points, mix
 
@@ -52,6 +52,13 @@ def line_shingles(lines: pa.Array):
         yield hashes, np.concatenate(([0], np.cumsum(count)))
 
 
+def line_sets(lines: pa.Array):
+    """For each line its distinct character shingles as 64-bit hashes."""
+    for hashes, firsts in line_shingles(lines):
+        for start, end in zip(firsts, firsts[1:]):
+            yield np.unique(hashes[start:end])
+
+
 def sign_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each line one row of LSH keys and a sketch of as many bits as there are MinHash values; no line is empty.
 
@@ -101,7 +108,7 @@ def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, n_lines: int) -> DataFrame:
-    """Edges between lines that share a band key and most bits of their sketches."""
+    """Groups ``(component, node)`` of lines that share a band key and most bits of their sketches."""
     buckets = max(1, -(-n_lines * BANDS // BUCKET_KEYS), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def packed(batches):
@@ -123,27 +130,44 @@ def _candidates(lines: DataFrame, n_lines: int) -> DataFrame:
         for table in sorted_groups(batches, "bucket"):
             entries = np.frombuffer(b"".join(table["pairs"].to_pylist()), _ENTRY)
             entries = entries[np.lexsort((entries["node"], entries["key"]))]
-            keys, nodes, sketches = entries["key"], entries["node"], entries["sketch"]
-            new = np.ones(len(keys), bool)  # a line that several tasks have signed counts once
-            new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-            keys, nodes, sketches = keys[new], nodes[new], sketches[new]
-            waiting = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-            starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            a, b = [], []
-            leader = starts[np.searchsorted(starts, waiting, "right") - 1]
-            while len(waiting):  # lines unlike the first of their key try the next one that is left over
-                like = np.bitwise_count(~(sketches[waiting] ^ sketches[leader]) & np.uint64((1 << BANDS * BAND_ROWS) - 1)) >= LIKELY_BITS
-                a.append(nodes[leader[like]])
-                b.append(nodes[waiting[like]])
-                waiting = waiting[~like]
-                if len(waiting):
-                    first = np.concatenate(([True], keys[waiting[1:]] != keys[waiting[:-1]]))
-                    leader = waiting[np.flatnonzero(first)][np.cumsum(first) - 1][~first]
-                    waiting = waiting[~first]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *x])) for x in (a, b)], ["a", "b"])
+            new = np.ones(len(entries), bool)  # a line that several tasks have signed counts once
+            new[1:] = (entries["key"][1:] != entries["key"][:-1]) | (entries["node"][1:] != entries["node"][:-1])
+            entries = entries[new]
+            names, nodes = alike_groups(entries["key"], entries["node"], entries["sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(nodes)], ["component", "node"])
 
     pairs = lines.select("node", "line").mapInArrow(packed, "bucket long, pairs binary")
-    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(linked, "a long, b long")
+    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(linked, "component long, node long").distinct()
+
+
+def alike_groups(keys: np.ndarray, nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines of each key that likely pairs connect, as names of groups and their nodes; keys are sorted.
+
+    Equal groups of several keys get one name. A group never reaches beyond its key, so
+    lines that are only half alike do not chain a growing corpus together."""
+    shared = np.concatenate(([False], keys[1:] == keys[:-1], [False]))
+    rows = np.flatnonzero(shared[1:] | shared[:-1])
+    label = np.arange(len(keys))
+    waiting = np.ones(len(rows), bool)
+    while len(rows):  # in all keys at once, a line that was reached, else the next one left, meets those that wait
+        starts = np.flatnonzero(np.concatenate(([True], keys[rows[1:]] != keys[rows[:-1]])))
+        sizes = np.diff(np.append(starts, len(rows)))
+        place = np.arange(len(rows))
+        pivot = np.minimum.reduceat(place + waiting * len(rows), starts) % len(rows)
+        waiting[pivot] = False
+        lead = np.repeat(pivot, sizes)
+        like = np.bitwise_count(~(sketches[rows] ^ sketches[rows[lead]]) & np.uint64((1 << BANDS * BAND_ROWS) - 1)) >= LIKELY_BITS
+        like &= waiting
+        label[rows[like]] = label[rows[lead[like]]]
+        waiting &= ~like
+        left = np.repeat(np.logical_or.reduceat(waiting, starts), sizes)
+        left[pivot] = False
+        rows, waiting = rows[left], waiting[left]
+    order = np.argsort(label, kind="stable")
+    _, starts, sizes = np.unique(label[order], return_index=True, return_counts=True)
+    names = np.add.reduceat(mix(nodes[order].view(np.uint64)), starts) if len(order) else np.empty(0, np.uint64)
+    grouped = np.repeat(sizes > 1, sizes)
+    return np.repeat(names, sizes)[grouped].view(np.int64), nodes[order][grouped]
 
 
 def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -164,20 +188,15 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     places = stored(lines.select("doc_id", "row", "position", "node", F.length("line").alias("n_items")), "lines")
     place = F.struct("doc_id", "row", "position")
     firsts = stored(places.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("n_items").alias("n_items")), "distinct-lines")
-    candidates = connected_components(_candidates(lines, firsts.count()))
+    candidates = stored(_candidates(lines, firsts.count()), "candidates")
     clusters = stored(candidates.join(firsts.select("node", "n_items"), "node"), "clusters")
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        texts = lines.select("node", "line").join(small(stored(nodes, "wanted")), "node").dropDuplicates(["node", "group"])
-
-        def shingled(batches):
-            for batch in batches:
-                sets = (np.unique(hashes[s:e]) for hashes, firsts in line_shingles(batch.column("line")) for s, e in zip(firsts, firsts[1:]))
-                yield batch.drop_columns(["line"]).append_column("items", hashed_sets(sets))
-
-        return texts.select("line", "node", "group", "pivot").mapInArrow(shingled, "node long, group long, pivot boolean, items binary")
+    def texts_of(nodes: DataFrame) -> DataFrame:  # each line is taken from its first place only, however often it occurs
+        wanted = nodes.join(firsts.select("node", "first.row", "first.position"), "node")
+        texts = lines.select("row", "position", F.col("line").alias("text"))
+        return texts.join(small(stored(wanted, "wanted")), ["row", "position"])
 
-    components = connected_components(link_clusters(clusters, sets_of, percent))
+    components = connected_components(link_clusters(clusters, texts_of, line_sets, percent))
     grouped = firsts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
     repeated = stored(grouped.join(kept, "component").select("node", "kept"), "repeated-lines")

@@ -22,6 +22,8 @@ from strata.llm.tables import stored
 PART_ITEMS = 4_000_000
 # Members of a cut cluster that are added to each of its parts, to tie the parts together.
 BRIDGES = 16
+# Up to so many sets are compared with each other at once.
+FEW = 32
 # Up to so many bytes, the smaller side of a join is sent to all executors.
 SMALL_BYTES = 32 << 20
 
@@ -40,17 +42,13 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if total <= SMALL_BYTES else df
 
 
-def hashed_sets(rows: Iterator[np.ndarray]) -> pa.Array:
-    """Sets of 64-bit items as binary values."""
-    return pa.array([items.astype("<u8").tobytes() for items in rows], pa.binary())
-
-
-def link_clusters(clusters: DataFrame, sets_of, percent: int, part_items: int = PART_ITEMS) -> DataFrame:
+def link_clusters(clusters: DataFrame, texts_of, sets, percent: int, part_items: int = PART_ITEMS) -> DataFrame:
     """Edges ``(a, b)`` that connect the sets with ``100 * intersection >= percent * union``.
 
-    ``clusters`` is a stored table of ``node, component, n_items``; ``sets_of(nodes)``
-    returns ``node, items`` (distinct 64-bit items, binary) and the other columns of
-    its argument. Every link within a cluster is kept up to connectivity. A cluster of
+    ``clusters`` is a stored table of ``node, component, n_items``, where a node may belong to
+    several components; ``texts_of(nodes)`` returns ``text`` and the columns of its argument,
+    and ``sets(texts)`` yields the distinct 64-bit items of each text. Texts take a fraction
+    of the room of their sets, so these are made where they are compared. Every link within a cluster is kept up to connectivity. A cluster of
     more than ``part_items`` items is cut into parts that share a few members; its sets
     that stay outside the largest connected piece then meet every part.
     """
@@ -63,7 +61,7 @@ def link_clusters(clusters: DataFrame, sets_of, percent: int, part_items: int =
         .select("component", "node", every_part.alias("part"))
     )
     first = parts.select("component", "node", "part").union(bridges).distinct()
-    edges = stored(_linked(sets_of(_grouped(first, True)), percent), "links")
+    edges = stored(_linked(texts_of(_grouped(first, True)), sets, percent), "links")
     if cut.isEmpty():
         return edges
 
@@ -79,7 +77,7 @@ def link_clusters(clusters: DataFrame, sets_of, percent: int, part_items: int =
     guests = strays.select("component", "node", every_part.alias("part"), "batch")
     hosts = strays.select("component", "batch").distinct().join(cut, "component")
     second = _grouped(guests, True).union(_grouped(hosts.select("component", "node", "part", "batch"), False))
-    return edges.union(_linked(sets_of(second), percent))
+    return edges.union(_linked(texts_of(second), sets, percent))
 
 
 def _cut(clusters: DataFrame, name: str, part_items: int) -> DataFrame:
@@ -94,16 +92,21 @@ def _grouped(rows: DataFrame, pivot: bool) -> DataFrame:
     return rows.select("node", key.alias("group"), F.lit(pivot).alias("pivot"))
 
 
-def _linked(rows: DataFrame, percent: int) -> DataFrame:
+def _linked(rows: DataFrame, sets, percent: int) -> DataFrame:
+    def with_items(batches):
+        for batch in batches:
+            items = pa.array([x.astype("<u8").tobytes() for x in sets(batch.column("text"))], pa.binary())
+            yield batch.drop_columns(["text"]).append_column("items", items)
+
     def link(batches):
-        for table in sorted_groups(batches, "group"):
+        for table in sorted_groups(with_items(batches), "group"):
             if table.num_rows > 1:
                 nodes = table["node"].to_numpy()
-                sets = [np.frombuffer(x, "<u8") for x in table["items"].to_pylist()]
-                a, b = link_sets(nodes, sets, table["pivot"].to_numpy(), percent)
+                items = [np.frombuffer(x, "<u8") for x in table["items"].to_pylist()]
+                a, b = link_sets(nodes, items, table["pivot"].to_numpy(), percent)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    columns = rows.select("group", "node", "pivot", "items")
+    columns = rows.select("group", "node", "pivot", "text")
     return columns.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
 
 
@@ -124,18 +127,37 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several ranges, one range after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def link_sets(nodes: np.ndarray, sets: list[np.ndarray], may_lead: np.ndarray, percent: int):
     """Edges between similar sets, enough to connect whatever is linked.
 
     Every pair of sets of which one may lead is either compared or already known to be connected.
     """
+    empty = np.empty(0, np.int64)
+    if len(sets) == 2:  # most groups are pairs
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        similar = may_lead.any() and 100 * shared >= percent * (len(sets[0]) + len(sets[1]) - shared)
+        return (nodes[:1], nodes[1:]) if similar else (empty, empty)
     order = np.argsort([len(s) for s in sets], kind="stable")
     nodes, may_lead, sets = nodes[order], may_lead[order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets], np.int64)
     starts = np.concatenate(([0], np.cumsum(sizes)))
     distinct, items = np.unique(np.concatenate(sets), return_inverse=True)
-    common = np.bincount(items)[items]
-    typical = np.add.reduceat(common, starts[:-1]) / sizes
+    if len(sets) <= FEW and len(sets) * len(distinct) <= 1 << 20:
+        holds = np.zeros((len(sets), len(distinct)), np.float32)
+        holds[np.repeat(np.arange(len(sets)), sizes), items] = 1
+        shared = holds @ holds.T
+        similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        a, b = np.nonzero(np.triu(similar & (may_lead[:, None] | may_lead), 1))
+        return nodes[a], nodes[b]
+    count = np.bincount(items)
+    typical = np.add.reduceat(count[items], starts[:-1]) / sizes
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(items, kind="stable")]
+    held_from = np.cumsum(count) - count
     piece = np.arange(len(sets))
     waiting = np.array(may_lead, bool)
     marked = np.zeros(len(distinct), bool)
@@ -152,20 +174,23 @@ def link_sets(nodes: np.ndarray, sets: list[np.ndarray], may_lead: np.ndarray, p
             outside = waiting
         pivot = int(np.flatnonzero(outside)[typical[outside].argmax()])
         waiting[pivot] = False
-        # only sets of a comparable size can be similar enough
-        low = int(np.searchsorted(sizes, -(-sizes[pivot] * percent // 100), "left"))
-        high = int(np.searchsorted(sizes, sizes[pivot] * 100 // percent, "right"))
         own = items[starts[pivot] : starts[pivot + 1]]
+        # a similar set lacks few of the pivot's items, so it holds one of any larger choice of them, also of the rarest
+        choice = len(own) + 1 - -(-len(own) * percent // 100)
+        rare = own[np.argsort(count[own], kind="stable")[:choice]]
+        near = np.zeros(len(sets), bool)
+        near[holders[_ranges(held_from[rare], count[rare])]] = True
+        near = np.flatnonzero(near & (piece != piece[pivot]))
+        if not len(near):
+            continue
         marked[own] = True
-        shared = np.add.reduceat(marked[items[starts[low] : starts[high]]].astype(np.int64), starts[low:high] - starts[low])
+        hits = marked[items[_ranges(starts[near], sizes[near])]]
         marked[own] = False
-        similar = 100 * shared >= percent * (sizes[low:high] + sizes[pivot] - shared)
-        linked = np.flatnonzero(similar) + low
-        fresh = linked[piece[linked] != piece[pivot]]
-        if len(fresh):
-            _, firsts = np.unique(piece[fresh], return_index=True)
+        shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        linked = near[100 * shared >= percent * (sizes[near] + sizes[pivot] - shared)]
+        if len(linked):
+            _, firsts = np.unique(piece[linked], return_index=True)
             found_a.append(np.full(len(firsts), nodes[pivot]))
-            found_b.append(nodes[fresh[firsts]])
-            piece[np.isin(piece, piece[fresh])] = piece[pivot]
-    empty = np.empty(0, np.int64)
+            found_b.append(nodes[linked[firsts]])
+            piece[np.isin(piece, piece[linked])] = piece[pivot]
     return np.concatenate([empty, *found_a]), np.concatenate([empty, *found_b])

@@ -3,6 +3,8 @@
 import random
 import time
 
+import numpy as np
+
 from strata.llm import near_duplicates, similar_lines, similar_sets
 from strata.llm.components import connected_components
 from strata.llm.tables import stored
@@ -59,6 +61,16 @@ def test_clusters_cut_into_parts_lose_no_link(spark):
     _check_documents(spark, 700)
 
 
+def test_half_alike_lines_do_not_chain_over_keys():
+    keys = np.array([1, 1, 2, 2, 3, 3, 4], np.uint32)
+    nodes = np.array([10, 20, 20, 30, 10, 20, 40])
+    names, members = similar_lines.alike_groups(keys, nodes, np.zeros(7, np.uint64))
+    groups = {}
+    for name, node in zip(names.tolist(), members.tolist()):
+        groups.setdefault(name, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[10, 20], [20, 30]]
+
+
 def test_stored_tables_leave_no_shuffled_files(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before, env = spark.conf.get(setting), spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
