@@ -14,10 +14,8 @@ from strata.llm.similar_sets import link_clusters, small
 from strata.llm.tables import documents, stored
 from strata.llm.text_arrays import RangeHash, byte_blocks, mix, runs
 
-TREES, DEPTH = 12, 6
-# Hash values that neighbours share at least; a denser region asks for more.
-LEAST_DEPTH = 3
-REGION = 512
+# Hash values that all neighbours in a tree share.
+TREES, DEPTH, SHARED = 12, 6, 3
 # Share of equal signature bytes from which a pair is worth an exact check.
 LIKELY = 0.6
 
@@ -72,8 +70,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     similarity of ``percent`` or more; a component is named by its smallest id, and
     that document is kept. Equal sets are merged first. The rest is ordered by
     several MinHash signatures in turn; neighbours that share a long enough prefix
-    are candidates, and in a dense region the prefix must be longer. Candidates are
-    confirmed on their full sets.
+    are candidates, however many share it. Candidates are confirmed on their full sets.
 
     A text that is null or has no words has no shingles and is linked with nothing.
     Rows that share an id count as one document. A row without an id is linked with
@@ -121,80 +118,55 @@ def _fingerprints(words: int):
 
 
 def forest_neighbours(groups: DataFrame) -> DataFrame:
-    """Candidate edges ``(a, b)`` from rows of ``node, signature``: one sorted order for each tree."""
+    """Candidate edges ``(a, b)`` from rows of ``node, signature``; a branch holds the sets that share a prefix in one tree."""
 
     def branches(batches):
         for batch in batches:
             n = batch.num_rows
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(n, TREES, DEPTH * 4)
-            sketch = [x.tobytes() for x in np.ascontiguousarray(values[:, :, 3::4]).reshape(n, -1)]
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, TREES, DEPTH)
+            sketch = [x.tobytes() for x in values.astype(np.uint8).reshape(n, -1)]
             for tree in range(TREES):
-                keys = [bytes([tree]) + x.tobytes() for x in np.ascontiguousarray(values[:, tree])]
+                branch = np.full(n, tree, np.uint64)
+                for k in range(SHARED):
+                    branch = mix(branch ^ values[:, tree, k].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.binary()), batch.column("node"), pa.array(sketch, pa.binary())], ["key", "node", "sketch"]
+                    [pa.array(branch.view(np.int64)), batch.column("node"), pa.array(sketch, pa.binary())], ["branch", "node", "sketch"]
                 )
 
-    rows = groups.select("node", "signature").mapInArrow(branches, "key binary, node long, sketch binary")
-    ordered = rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    rows = groups.select("node", "signature").mapInArrow(branches, "branch long, node long, sketch binary")
+    ordered = rows.repartition("branch").sortWithinPartitions("branch", "node")
     return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
 
 
 def _neighbours(batches):
-    width = 1 + 4 * DEPTH
-    keys, nodes, sketches = np.empty((0, width), np.uint8), np.empty(0, np.int64), np.empty((0, TREES * DEPTH), np.uint8)
-
-    def fixed(column, size):
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, size)
-
+    branches, nodes, sketches = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, TREES * DEPTH), np.uint8)
     for batch in batches:
-        keys = np.concatenate((keys, fixed(batch.column("key"), width)))
+        branches = np.concatenate((branches, batch.column("branch").to_numpy()))
         nodes = np.concatenate((nodes, batch.column("node").to_numpy()))
-        sketches = np.concatenate((sketches, fixed(batch.column("sketch"), TREES * DEPTH)))
-        regions, open_from = _regions(keys, 0, len(keys), LEAST_DEPTH)
-        yield _likely_edges(nodes, sketches, regions)
-        # the last region may go on in the next batch; of a very large one the end is enough
-        rest = max(open_from, len(keys) - REGION)
-        keys, nodes, sketches = keys[rest:], nodes[rest:], sketches[rest:]
-
-
-def _regions(keys, start, end, depth):
-    """Ranges of rows that share a prefix, and where the last prefix begins.
-
-    A range above the size limit is cut by a longer prefix; where no prefix is left, into overlapping pieces."""
-    size = 1 + 4 * depth
-    part = keys[start:end, :size]
-    cuts = np.flatnonzero((part[1:] != part[:-1]).any(axis=1)) + 1 + start
-    borders = np.concatenate(([start], cuts, [end]))
-    out = []
-    lengths = np.diff(borders)
-    for i in np.flatnonzero(lengths > 1):
-        low, high = int(borders[i]), int(borders[i + 1])
-        if high - low <= REGION:
-            out.append((low, high))
-        elif depth < DEPTH:
-            out += _regions(keys, low, high, depth + 1)[0]
-        else:
-            out += [(s, min(high, s + REGION)) for s in range(low, high, REGION // 2)]
-    return out, int(borders[-2])
-
-
-def _likely_edges(nodes, sketches, regions) -> pa.RecordBatch:
+        own = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+        sketches = np.concatenate((sketches, own))
+        borders = np.concatenate(([0], np.flatnonzero(branches[1:] != branches[:-1]) + 1))
+        yield _likely_edges(nodes, sketches, np.column_stack((borders[:-1], borders[1:])))
+        rest = borders[-1]  # the last branch may go on in the next batch
+        branches, nodes, sketches = branches[rest:], nodes[rest:], sketches[rest:]
+    yield _likely_edges(nodes, sketches, np.array([[0, len(nodes)]]))
+
+
+def _likely_edges(nodes, sketches, bounds) -> pa.RecordBatch:
     a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    bounds = np.array(regions, np.int64).reshape(-1, 2)
     pairs = bounds[bounds[:, 1] - bounds[:, 0] == 2, 0]
     alike = (sketches[pairs] == sketches[pairs + 1]).mean(axis=1) >= LIKELY
     a.append(nodes[pairs[alike]])
     b.append(nodes[pairs[alike] + 1])
     for low, high in bounds[bounds[:, 1] - bounds[:, 0] > 2]:
         own = sketches[low:high]
-        waiting = np.ones(high - low, bool)
-        while waiting.any():
-            front = [int(np.flatnonzero(waiting)[0])]
-            waiting[front] = False
-            while front:  # everything that is reachable over likely pairs
+        waiting = np.arange(high - low)
+        while len(waiting):
+            front, waiting = [int(waiting[0])], waiting[1:]
+            while front and len(waiting):  # everything that is reachable over likely pairs
                 i = front.pop()
-                near = np.flatnonzero(waiting & ((own == own[i]).mean(axis=1) >= LIKELY))
-                waiting[near] = False
+                like = (own[waiting] == own[i]).mean(axis=1) >= LIKELY
+                near, waiting = waiting[like], waiting[~like]
                 front += near.tolist()
                 a.append(np.full(len(near), nodes[low + i]))
                 b.append(nodes[low + near])

@@ -4,6 +4,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import near_duplicates, similar_lines, similar_sets
 from strata.llm.components import connected_components
@@ -61,6 +62,17 @@ def test_clusters_cut_into_parts_lose_no_link(spark):
     _check_documents(spark, 700)
 
 
+def test_crowded_branches_keep_all_partners():
+    """One near copy comes first and one last among very many sets that share their prefix."""
+    n, width = 3000, near_duplicates.TREES * near_duplicates.DEPTH
+    sketches = np.random.default_rng(3).integers(0, 256, (n, width), np.uint8)
+    sketches[-1] = sketches[0]
+    columns = [pa.array([5] * n), pa.array(range(n)), pa.array([x.tobytes() for x in sketches], pa.binary())]
+    batch = pa.RecordBatch.from_arrays(columns, ["branch", "node", "sketch"])
+    found = pa.Table.from_batches(near_duplicates._neighbours(iter([batch.slice(0, 1000), batch.slice(1000)])))
+    assert found.to_pylist() == [{"a": 0, "b": n - 1}]
+
+
 def test_half_alike_lines_do_not_chain_over_keys():
     keys = np.array([1, 1, 2, 2, 3, 3, 4], np.uint32)
     nodes = np.array([10, 20, 20, 30, 10, 20, 40])
