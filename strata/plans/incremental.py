@@ -9,6 +9,9 @@ appended there, and the daily summary is renewed for the dates whose figures cha
 Every step does only what is still missing. A load that failed half-way is completed by
 running it again, and delivering a file again changes nothing.
 
+When many deliveries wait, ``load_deliveries`` judges and compares their trips in one pass over
+all of them. Each delivery is then stored in its turn, which costs only what it adds.
+
 A delivery loaded under a name can be taken back: the tables then hold what a load of all
 other deliveries would have left.
 """
@@ -18,7 +21,7 @@ from __future__ import annotations
 from functools import cache
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +42,7 @@ _AUDIT = ("invalid_reasons", "is_valid")
 
 def table_paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("incoming", "clean", "quarantine", "daily", "brought", "outgoing")}
+    return {name: f"{root}/{name}" for name in ("incoming", "waiting", "sums", "clean", "quarantine", "daily", "brought", "outgoing")}
 
 
 def _delivery_key(name: str) -> str:
@@ -63,7 +66,8 @@ def stored_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     outgoing = T.StructType([tagged[c] for c in (RECORD_ID, "is_valid", TRIP_DATE)])
     brought = T.StructType([*outgoing, T.StructField(DELIVERY, T.StringType())])
     tables = {"incoming": tagged, "clean": last(clean), "quarantine": last(tagged), "daily": last(daily)}
-    return tables | {"brought": brought, "outgoing": outgoing}
+    waiting = T.StructType([*tagged, T.StructField(SOURCE_FILE, T.StringType())])
+    return tables | {"brought": brought, "outgoing": outgoing, "waiting": waiting.add(DELIVERY, T.StringType())}
 
 
 def on_dates(dates: list) -> Column:
@@ -82,12 +86,17 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struct
 def _note_brought(spark: SparkSession, incoming: DataFrame, root: str, name: str) -> None:
     """Remember which records came under ``name``; those noted before are not written again."""
     path, schema = table_paths(root)["brought"], stored_schemas(spark)["brought"]
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(DELIVERY).parquet(path)
     noted = parquet.read_layer(spark, path, schema).where(F.col(DELIVERY) == _delivery_key(name))
     new = incoming.join(noted.select(RECORD_ID), RECORD_ID, "left_anti").withColumn(DELIVERY, F.lit(_delivery_key(name)))
     new.select(*schema.fieldNames()).write.mode("append").partitionBy(DELIVERY).parquet(path)
 
 
+def _make_tables(spark: SparkSession, root: str) -> None:
+    for table, key in (("clean", TRIP_DATE), ("quarantine", TRIP_DATE), ("daily", TRIP_DATE), ("brought", DELIVERY)):
+        empty = spark.createDataFrame([], stored_schemas(spark)[table])
+        empty.write.mode("ignore").partitionBy(key).parquet(table_paths(root)[table])
+
+
 def load_delivery(spark: SparkSession, delivery: DataFrame, root: str, name: str | None = None) -> None:
     """Add the trips of one delivery that are not stored yet to the tables under ``root``.
 
@@ -95,10 +104,7 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, root: str, name: str
     the first load. Loads into the same tables must run one after another. ``take_back`` needs
     the ``name`` of the delivery, and of every other one that may hold the same trips."""
     paths, schemas = table_paths(root), stored_schemas(spark)
-    for table in ("clean", "quarantine", "daily"):
-        empty = spark.createDataFrame([], schemas[table])
-        empty.write.mode("ignore").partitionBy(TRIP_DATE).parquet(paths[table])
-
+    _make_tables(spark, root)
     parquet.overwrite(_tagged(delivery), paths["incoming"])
     incoming = parquet.read_layer(spark, paths["incoming"], schemas["incoming"])
     if name is not None:
@@ -112,19 +118,81 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, root: str, name: str
     renew_daily(spark, root, [d[TRIP_DATE] for d in days if d["clean"]])
 
 
+def _store_waiting(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Store the trips that are new in the waiting deliveries, each with the first one that brings it, and note what
+    every delivery brings; returned are those notes."""
+    paths, schemas = table_paths(root), stored_schemas(spark)
+    read = lambda table: parquet.read_layer(spark, paths[table], schemas[table])
+    rows = records.select(*TRIP_COLUMNS, SOURCE_FILE, record_fingerprint(TRIP_COLUMNS).alias(RECORD_ID))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        tagged = quality.tag_novice(rows, carry=[RECORD_ID, SOURCE_FILE]).withColumn(TRIP_DATE, utc_date("pickup_ts"))
+        return tagged.withColumn(DELIVERY, F.sha2(SOURCE_FILE, 256))
+
+    noted = judged(rows).select(*schemas["brought"].fieldNames(), SOURCE_FILE).distinct()
+    parquet.overwrite(noted, paths["incoming"])
+    incoming = spark.read.parquet(paths["incoming"])
+    brought = incoming.join(read("brought"), [DELIVERY, RECORD_ID], "left_anti").select(*schemas["brought"].fieldNames())
+    brought.hint("rebalance", DELIVERY).write.mode("append").partitionBy(DELIVERY).parquet(paths["brought"])
+
+    turn = F.row_number().over(Window.partitionBy(RECORD_ID).orderBy(SOURCE_FILE))
+    first = rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+    held = read("clean").select(RECORD_ID).union(read("quarantine").select(RECORD_ID))
+    new = judged(first.join(held, RECORD_ID, "left_anti")).select(*schemas["waiting"].fieldNames())
+    # in order of the dates and in files of moderate size, so that several tasks store a delivery, each a few dates
+    ordered = new.hint("rebalance", DELIVERY).sortWithinPartitions(DELIVERY, TRIP_DATE)
+    parquet.overwrite_partitioned(ordered, paths["waiting"], DELIVERY, max_records_per_file=20_000, cluster=False)
+    return incoming
+
+
+def _running_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Per delivery and date on which it adds clean trips: the date's sums once the delivery is stored."""
+    before = reports.daily_summary_sums(stored).withColumn(SOURCE_FILE, F.lit(None).cast("string"))
+    sums = reports.daily_summary_sums(new, by=(SOURCE_FILE,))
+    so_far = Window.partitionBy(TRIP_DATE).orderBy(F.col(SOURCE_FILE).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    added = [F.sum(f.name).over(so_far).cast(f.dataType).alias(f.name) for f in sums.schema if f.name not in (TRIP_DATE, SOURCE_FILE)]
+    return before.unionByName(sums).select(TRIP_DATE, SOURCE_FILE, *added).where(F.col(SOURCE_FILE).isNotNull())
+
+
+def load_deliveries(spark: SparkSession, records: DataFrame, root: str) -> list[str]:
+    """Load the deliveries that ``records`` holds one after another, by name; returns their names in that order.
+
+    ``records`` has the 19 trip columns as text and ``source_file``, the name of the delivery. The
+    tables are left as ``load_delivery`` leaves them after each one."""
+    paths, schemas = table_paths(root), stored_schemas(spark)
+    _make_tables(spark, root)
+    incoming = _store_waiting(spark, records, root)
+    names = [r[0] for r in incoming.select(SOURCE_FILE).distinct().orderBy(SOURCE_FILE).collect()]
+    dates = [r[0] for r in incoming.where("is_valid").select(TRIP_DATE).distinct().collect()]
+    renew_daily(spark, root, dates)  # completes a load that failed after it had stored trips
+    waiting = parquet.read_layer(spark, paths["waiting"], schemas["waiting"])
+    adding = {r[0] for r in waiting.select(SOURCE_FILE).distinct().collect()}
+    stored = parquet.read_layer(spark, paths["clean"], schemas["clean"]).where(on_dates(dates))
+    # stored, as the first delivery already changes the clean table that they are taken from
+    parquet.overwrite(_running_sums(stored, waiting.where("is_valid")).repartition(1), paths["sums"])
+    sums = spark.read.parquet(paths["sums"])
+    files = T.StructType([f for f in schemas["waiting"] if f.name != DELIVERY])
+    for name in (n for n in names if n in adding):
+        delivery = parquet.read_layer(spark, f"{paths['waiting']}/{DELIVERY}={_delivery_key(name)}", files)
+        for table, rows in zip(("clean", "quarantine"), quality.quarantine_split(delivery, stored=True), strict=True):
+            rows.select(*schemas[table].fieldNames()).write.mode("append").partitionBy(TRIP_DATE).parquet(paths[table])
+        _replace_daily(spark, root, reports.daily_summary_from_sums(sums.where(F.col(SOURCE_FILE) == name)))
+    return names
+
+
 def renew_daily(spark: SparkSession, root: str, dates: list) -> None:
     """Bring the daily summary of ``dates`` up to date with the clean table; unchanged dates are not written."""
     paths, schemas = table_paths(root), stored_schemas(spark)
     clean = parquet.read_layer(spark, paths["clean"], schemas["clean"]).where(on_dates(dates))
     before = parquet.read_layer(spark, paths["daily"], schemas["daily"]).where(on_dates(dates))
     changed = reports.daily_summary(clean).select(*schemas["daily"].fieldNames()).exceptAll(before)
-    (
-        changed.repartition(TRIP_DATE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TRIP_DATE)
-        .parquet(paths["daily"])
-    )
+    _replace_daily(spark, root, changed.repartition(TRIP_DATE))
+
+
+def _replace_daily(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Let ``rows`` take the place of what the daily summary holds for their dates."""
+    rows = rows.select(*stored_schemas(spark)["daily"].fieldNames())
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TRIP_DATE).parquet(table_paths(root)["daily"])
 
 
 def take_back(spark: SparkSession, name: str, root: str) -> None:
@@ -165,11 +233,8 @@ def stored_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_all(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
     """Load the files of ``taxi_trips`` one after another; the folder of the tables and the names in order."""
-    trips, root = taxi_trips(spark, tables_dir), work_dir(spark, "deliveries")
-    names = [r[SOURCE_FILE] for r in trips.select(SOURCE_FILE).distinct().orderBy(SOURCE_FILE).collect()]
-    for name in names:
-        load_delivery(spark, trips.where(F.col(SOURCE_FILE) == name), root, name)
-    return root, names
+    root = work_dir(spark, "deliveries")
+    return root, load_deliveries(spark, taxi_trips(spark, tables_dir), root)
 
 
 def incremental_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:

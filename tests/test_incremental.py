@@ -79,6 +79,30 @@ def test_other_dates_stay_untouched_and_a_failed_load_is_completed(spark, odd_ta
     assert rows_of(incremental.stored_daily(spark, str(tmp_path))) == rows_of(reports.daily_summary(clean))
 
 
+def test_waiting_deliveries_are_judged_at_once_and_stored_in_turn(spark, odd_tables, loaded, tmp_path, monkeypatch):
+    trips, judged, stored = taxi_trips(spark, odd_tables), [], []
+    tag, replace = incremental.quality.tag_novice, incremental._replace_daily
+    incremental.stored_schemas(spark)
+    monkeypatch.setattr(incremental.quality, "tag_novice", lambda *args, **kw: judged.append(1) or tag(*args, **kw))
+    monkeypatch.setattr(incremental, "_replace_daily", lambda *args: stored.append(1) or replace(*args))
+    names = incremental.load_deliveries(spark, trips, str(tmp_path))
+    assert names == sorted(_deliveries(spark, odd_tables)) and len(judged) == 2 and len(stored) == len(names) + 1
+    assert _tables(spark, str(tmp_path)) == _tables(spark, str(loaded))
+    before = {name: _files(tmp_path, name) for name in ("clean", "quarantine", "daily", "brought")}
+    incremental.load_deliveries(spark, trips, str(tmp_path))
+    assert {name: _files(tmp_path, name) for name in before} == before
+
+
+def test_a_failed_load_of_waiting_deliveries_is_completed(spark, odd_tables, loaded, tmp_path, monkeypatch):
+    trips, replace, calls = taxi_trips(spark, odd_tables), incremental._replace_daily, []
+    with monkeypatch.context() as broken:  # stops after the trips of the second delivery were stored
+        broken.setattr(incremental, "_replace_daily", lambda *args: calls.append(1) or (replace(*args) if len(calls) < 3 else 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            incremental.load_deliveries(spark, trips, str(tmp_path))
+    incremental.load_deliveries(spark, trips, str(tmp_path))
+    assert _tables(spark, str(tmp_path)) == _tables(spark, str(loaded))
+
+
 def test_an_empty_delivery_is_fine(spark, odd_tables, tmp_path):
     incremental.load_delivery(spark, taxi_trips(spark, odd_tables).limit(0), str(tmp_path))
     assert incremental.stored_daily(spark, str(tmp_path)).collect() == []
