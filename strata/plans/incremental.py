@@ -10,7 +10,8 @@ Every step does only what is still missing. A load that failed half-way is compl
 running it again, and delivering a file again changes nothing.
 
 When many deliveries wait, ``load_deliveries`` judges and compares their trips in one pass over
-all of them. Each delivery is then stored in its turn, which costs only what it adds.
+all of them. Each delivery is then stored in its turn, which costs only what it adds; the tables
+are written side by side.
 
 A delivery loaded under a name can be taken back: the tables then hold what a load of all
 other deliveries would have left.
@@ -18,12 +19,14 @@ other deliveries would have left.
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from strata.functions import utc_date
 from strata.operators import quality, reports
@@ -42,7 +45,7 @@ _AUDIT = ("invalid_reasons", "is_valid")
 
 def table_paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("incoming", "waiting", "sums", "clean", "quarantine", "daily", "brought", "outgoing")}
+    return {name: f"{root}/{name}" for name in ("incoming", "known", "waiting", "sums", "clean", "quarantine", "daily", "brought", "outgoing")}
 
 
 def _delivery_key(name: str) -> str:
@@ -120,25 +123,24 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, root: str, name: str
 
 def _store_waiting(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Store the trips that are new in the waiting deliveries, each with the first one that brings it, and note what
-    every delivery brings; returned are those notes."""
+    every delivery brings; returned are all their records, judged."""
     paths, schemas = table_paths(root), stored_schemas(spark)
     read = lambda table: parquet.read_layer(spark, paths[table], schemas[table])
     rows = records.select(*TRIP_COLUMNS, SOURCE_FILE, record_fingerprint(TRIP_COLUMNS).alias(RECORD_ID))
-
-    def judged(rows: DataFrame) -> DataFrame:
-        tagged = quality.tag_novice(rows, carry=[RECORD_ID, SOURCE_FILE]).withColumn(TRIP_DATE, utc_date("pickup_ts"))
-        return tagged.withColumn(DELIVERY, F.sha2(SOURCE_FILE, 256))
-
-    noted = judged(rows).select(*schemas["brought"].fieldNames(), SOURCE_FILE).distinct()
-    parquet.overwrite(noted, paths["incoming"])
+    judged = quality.tag_novice(rows, lineage=SOURCE_FILE, carry=[RECORD_ID]).withColumn(TRIP_DATE, utc_date("pickup_ts"))
+    numbered = judged.select("*", F.sha2(SOURCE_FILE, 256).alias(DELIVERY), F.monotonically_increasing_id().alias("row"))
+    parquet.overwrite(numbered, paths["incoming"])
     incoming = spark.read.parquet(paths["incoming"])
-    brought = incoming.join(read("brought"), [DELIVERY, RECORD_ID], "left_anti").select(*schemas["brought"].fieldNames())
+    noted = incoming.select(*schemas["brought"].fieldNames()).distinct()
+    brought = noted.join(read("brought"), [DELIVERY, RECORD_ID], "left_anti").select(*schemas["brought"].fieldNames())
     brought.hint("rebalance", DELIVERY).write.mode("append").partitionBy(DELIVERY).parquet(paths["brought"])
 
-    turn = F.row_number().over(Window.partitionBy(RECORD_ID).orderBy(SOURCE_FILE))
-    first = rows.withColumn("turn", turn).where("turn = 1").drop("turn")
-    held = read("clean").select(RECORD_ID).union(read("quarantine").select(RECORD_ID))
-    new = judged(first.join(held, RECORD_ID, "left_anti")).select(*schemas["waiting"].fieldNames())
+    # copies are found by their ids alone and stored, so that whole records are not shuffled to leave out a few
+    turn = F.row_number().over(Window.partitionBy(RECORD_ID).orderBy(SOURCE_FILE, "row"))
+    held = read("clean").select(RECORD_ID).union(read("quarantine").select(RECORD_ID)).withColumn("held", F.lit(True))
+    turns = incoming.select(RECORD_ID, "row", turn.alias("turn")).join(held, RECORD_ID, "left")
+    parquet.overwrite(turns.where("turn > 1 OR held").select("row"), paths["known"])
+    new = incoming.join(spark.read.schema("row long").parquet(paths["known"]), "row", "left_anti").select(*schemas["waiting"].fieldNames())
     # in order of the dates and in files of moderate size, so that several tasks store a delivery, each a few dates
     ordered = new.hint("rebalance", DELIVERY).sortWithinPartitions(DELIVERY, TRIP_DATE)
     parquet.overwrite_partitioned(ordered, paths["waiting"], DELIVERY, max_records_per_file=20_000, cluster=False)
@@ -172,11 +174,25 @@ def load_deliveries(spark: SparkSession, records: DataFrame, root: str) -> list[
     parquet.overwrite(_running_sums(stored, waiting.where("is_valid")).repartition(1), paths["sums"])
     sums = spark.read.parquet(paths["sums"])
     files = T.StructType([f for f in schemas["waiting"] if f.name != DELIVERY])
-    for name in (n for n in names if n in adding):
-        delivery = parquet.read_layer(spark, f"{paths['waiting']}/{DELIVERY}={_delivery_key(name)}", files)
-        for table, rows in zip(("clean", "quarantine"), quality.quarantine_split(delivery, stored=True), strict=True):
-            rows.select(*schemas[table].fieldNames()).write.mode("append").partitionBy(TRIP_DATE).parquet(paths[table])
-        _replace_daily(spark, root, reports.daily_summary_from_sums(sums.where(F.col(SOURCE_FILE) == name)))
+
+    def append(table: str, rows: DataFrame) -> None:
+        rows.select(*schemas[table].fieldNames()).write.mode("append").partitionBy(TRIP_DATE).parquet(paths[table])
+
+    renewed: Future | None = None
+    with ThreadPoolExecutor(2) as pool:
+        for name in (n for n in names if n in adding):
+            delivery = parquet.read_layer(spark, f"{paths['waiting']}/{DELIVERY}={_delivery_key(name)}", files)
+            clean, quarantine = quality.quarantine_split(delivery, stored=True)
+            set_aside = pool.submit(inheritable_thread_target(append), "quarantine", quarantine)
+            append("clean", clean)
+            set_aside.result()
+            if renewed is not None:
+                renewed.result()
+            # the summary follows the clean trips, while those of the next delivery are written
+            figures = reports.daily_summary_from_sums(sums.where(F.col(SOURCE_FILE) == name))
+            renewed = pool.submit(inheritable_thread_target(_replace_daily), spark, root, figures)
+        if renewed is not None:
+            renewed.result()
     return names
 
 

@@ -86,7 +86,7 @@ def test_waiting_deliveries_are_judged_at_once_and_stored_in_turn(spark, odd_tab
     monkeypatch.setattr(incremental.quality, "tag_novice", lambda *args, **kw: judged.append(1) or tag(*args, **kw))
     monkeypatch.setattr(incremental, "_replace_daily", lambda *args: stored.append(1) or replace(*args))
     names = incremental.load_deliveries(spark, trips, str(tmp_path))
-    assert names == sorted(_deliveries(spark, odd_tables)) and len(judged) == 2 and len(stored) == len(names) + 1
+    assert names == sorted(_deliveries(spark, odd_tables)) and len(judged) == 1 and len(stored) == len(names) + 1
     assert _tables(spark, str(tmp_path)) == _tables(spark, str(loaded))
     before = {name: _files(tmp_path, name) for name in ("clean", "quarantine", "daily", "brought")}
     incremental.load_deliveries(spark, trips, str(tmp_path))
