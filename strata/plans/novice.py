@@ -13,6 +13,7 @@ and return DataFrames; ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +66,16 @@ def bronze_load(spark: SparkSession, landing_dir: str, bronze_path: str) -> Data
 def silver_split(spark: SparkSession, bronze: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Store clean and investigation tables and per-reason counts.
 
+    Tagged rows are kept until both tables are written, so tagging runs once.
     Returns the stored investigation table.
     """
-    clean, quarantine = quality.quarantine_split(quality.tag_novice(bronze))
-    parquet.overwrite(quarantine, paths["investigation"])
-    parquet.overwrite(clean, paths["clean"])
+    tagged = quality.tag_novice(bronze).persist(StorageLevel.DISK_ONLY)
+    try:
+        clean, quarantine = quality.quarantine_split(tagged, stored=True)
+        parquet.overwrite(quarantine, paths["investigation"])
+        parquet.overwrite(clean, paths["clean"])
+    finally:
+        tagged.unpersist()
     stored = parquet.read_layer(spark, paths["investigation"], investigation_schema(spark))
     parquet.overwrite(reports.reason_counts(stored), paths["reason_counts"])
     return stored

@@ -2,9 +2,11 @@
 no parsing copied into pushed-down filters."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from strata.operators import quality
 from strata.plans import basic, comparisons, novice, rulesets
+from strata.schema import raw_trip_schema
 
 
 def _physical(df):
@@ -58,3 +60,11 @@ def test_stored_verdict_filter_reaches_the_scan(spark, small_tables, tmp_path):
     parquet.overwrite_partitioned(basic.tagged_trips(spark, small_tables), path, basic.DATE_KEY)
     plan = _physical(quality.valid_rows(basic.stored_investigation(spark, path), stored=True))
     assert "PushedFilters: [IsNotNull(is_valid_trip), EqualTo(is_valid_trip,true)]" in plan
+
+
+def test_trips_are_tagged_once_for_the_clean_and_the_investigation_table(spark, tmp_path, monkeypatch):
+    kept, split = [], quality.quarantine_split
+    monkeypatch.setattr(quality, "quarantine_split", lambda tagged, **kw: kept.append(tagged) or split(tagged, **kw))
+    monkeypatch.setattr(DataFrame, "unpersist", lambda df, *args: kept.append(df.storageLevel.useDisk) or df)
+    novice.silver_split(spark, spark.createDataFrame([("1",) * 19], raw_trip_schema()), novice.layer_paths(str(tmp_path)))
+    assert len(kept) == 2 and kept[1]
