@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.tables import documents
+from strata.llm.tables import documents, returning_memory
 
 # How byte-level vocabularies split a text before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -199,7 +199,7 @@ def _encoded(docs: DataFrame, path: str, schema: str, columns) -> DataFrame:
                 made = columns(codec, ids)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *made.values()], ["doc_id", *made])
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, schema)
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(encoded), schema)
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import documents
+from strata.llm.tables import documents, returning_memory
 from strata.llm.text_arrays import RangeHash, byte_blocks, code_points, letter_tables
 from strata.llm.text_arrays import runs as stretches
 from strata.plans.tables import read_table
@@ -224,7 +224,7 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     for i in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == i)
         index = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in part.collect()]))
-        matches = docs.select("doc_id", "text").mapInArrow(_matcher(index, percent), _SCHEMA)
+        matches = docs.select("doc_id", "text").mapInArrow(returning_memory(_matcher(index, percent)), _SCHEMA)
         found = matches if found is None else found.union(matches)
     return found
 

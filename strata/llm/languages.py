@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.tables import documents
+from strata.llm.tables import documents, returning_memory
 from strata.llm.text_arrays import byte_blocks, code_points, letter_tables, runs
 
 # Up to about so many labelled documents of each language are learned from.
@@ -93,7 +93,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         columns = [pa.array(language), pa.array(place), pa.array(totals[language, place])]
         yield pa.RecordBatch.from_arrays(columns, ["language", "place", "n"])
 
-    found = labelled.where(chosen).mapInArrow(counted, "language long, place long, n long")
+    found = labelled.where(chosen).mapInArrow(returning_memory(counted), "language long, place long, n long")
     table = found.groupBy("language", "place").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros((len(languages), BUCKETS + len(SCRIPT_NAMES)))
     totals[table["language"].to_numpy(), table["place"].to_numpy()] = table["n"].to_numpy()
@@ -162,7 +162,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 columns = [pa.concat_arrays(predictions), pa.array(np.concatenate(scores)), pa.concat_arrays(spans)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
-    return kept.mapInArrow(identified, schema)
+    return kept.mapInArrow(returning_memory(identified), schema)
 
 
 def _spans(model, names, offsets, starts, ends, rows, buckets, scripts):

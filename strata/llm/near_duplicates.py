@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.similar_sets import link_clusters, small
-from strata.llm.tables import documents, stored
+from strata.llm.tables import documents, returning_memory, stored
 from strata.llm.text_arrays import RangeHash, byte_blocks, mix, runs
 
 # Hash values that all neighbours in a tree share.
@@ -78,7 +78,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     are ignored.
     """
     docs = docs.select("doc_id", "text")
-    prints = stored(docs.mapInArrow(_fingerprints(words), "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "prints")
+    prints = stored(docs.mapInArrow(returning_memory(_fingerprints(words)), "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "prints")
     known = prints.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "print_a", "print_b"]
     groups = stored(known.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "sets")
@@ -133,9 +133,9 @@ def forest_neighbours(groups: DataFrame) -> DataFrame:
                     [pa.array(branch.view(np.int64)), batch.column("node"), pa.array(sketch, pa.binary())], ["branch", "node", "sketch"]
                 )
 
-    rows = groups.select("node", "signature").mapInArrow(branches, "branch long, node long, sketch binary")
+    rows = groups.select("node", "signature").mapInArrow(returning_memory(branches), "branch long, node long, sketch binary")
     ordered = rows.repartition("branch").sortWithinPartitions("branch", "node")
-    return ordered.mapInArrow(_neighbours, "a long, b long").distinct()
+    return ordered.mapInArrow(returning_memory(_neighbours), "a long, b long").distinct()
 
 
 def _neighbours(batches):

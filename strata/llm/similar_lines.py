@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.similar_sets import link_clusters, small, sorted_groups
-from strata.llm.tables import documents, limit_batches, stored
+from strata.llm.tables import documents, limit_batches, returning_memory, stored
 from strata.llm.text_arrays import byte_blocks, code_points, mix
 
 SHINGLE = 6
@@ -136,8 +136,8 @@ def _candidates(lines: DataFrame, n_lines: int) -> DataFrame:
             names, nodes = alike_groups(entries["key"], entries["node"], entries["sketch"])
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(nodes)], ["component", "node"])
 
-    pairs = lines.select("node", "line").mapInArrow(packed, "bucket long, pairs binary")
-    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(linked, "component long, node long").distinct()
+    pairs = lines.select("node", "line").mapInArrow(returning_memory(packed), "bucket long, pairs binary")
+    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(returning_memory(linked), "component long, node long").distinct()
 
 
 def alike_groups(keys: np.ndarray, nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import stored
+from strata.llm.tables import returning_memory, stored
 
 # Largest size of the sets that meet in one task; a larger cluster is cut into parts.
 PART_ITEMS = 4_000_000
@@ -107,7 +107,7 @@ def _linked(rows: DataFrame, sets, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     columns = rows.select("group", "node", "pivot", "text")
-    return columns.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
+    return columns.repartition("group").sortWithinPartitions("group").mapInArrow(returning_memory(link), "a long, b long")
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -1,13 +1,17 @@
 """Tokens, chats, languages, benchmark items, personal data, shards and vectors on small made-up rows."""
 
+import os
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import byte_pair, chat_templates, chats, contamination, languages, nearest, shards, surrogates, token_counts
+from strata.llm.tables import returning_memory
 
 random.seed(6)
 LETTERS = "abcdefgh aaaab  \n\t'sté漢字ñΣİ１½ 0 <|endoftext|>'ll !?​　́😀"
@@ -212,3 +216,20 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_finished_task_gives_its_memory_back():
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+    size, kept = 1000, []
+
+    def task(batches):
+        for batch in batches:
+            held = [b"x" * size for _ in range(100_000)]
+            kept.append(b"x" * size)  # lies above the others, so that they do not leave by themselves
+            kept.append(resident())
+            yield batch
+            del held
+
+    batch = pa.RecordBatch.from_pydict({"n": [1, 2]})
+    assert list(returning_memory(task)([batch])) == [batch]
+    assert resident() < kept[1] - 70
